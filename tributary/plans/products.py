@@ -334,3 +334,20 @@ def employee_bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataF
     silver = rows.where(F.col("phone").isNotNull())
     silver.write.mode("overwrite").parquet(f"{root}/silver")
     return spark.read.parquet(f"{root}/silver")
+
+
+def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str) -> DataFrame:
+    """Keep gold current by applying each micro-batch of the change feed as it lands.
+
+    Gold must already hold a snapshot (the baseline load). Versions at or below the last one
+    applied are skipped, so a replayed batch changes nothing.
+    """
+    from tributary.streaming.change_stream import run_change_stream
+
+    gold = SnapshotTable(spark, gold_root)
+    schema = (
+        f"{VERSION} bigint, _commit_timestamp timestamp_ntz, {CHANGE_TYPE} string, "
+        "country string, product_name string, price bigint, profit bigint, quantity bigint"
+    )
+    run_change_stream(spark, feed_dir, schema, checkpoint_path, lambda batch: refresh_gold(gold, batch))
+    return gold.current()

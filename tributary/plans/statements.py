@@ -15,7 +15,10 @@ from tributary.functions.parsing import parse_amount, parse_iso_date
 from tributary.operators.dedup import duplicate_summary
 from tributary.tables import load_table, work_dir
 
-ZERO = F.lit(0).cast("decimal(28,2)")
+
+
+def _zero() -> Column:
+    return F.lit(0).cast("decimal(28,2)")
 
 
 def ledger(lines: DataFrame) -> DataFrame:
@@ -26,11 +29,11 @@ def ledger(lines: DataFrame) -> DataFrame:
 
 
 def _spent(amount: Column) -> Column:
-    return F.coalesce(F.sum(F.when(amount > 0, amount)), ZERO)
+    return F.coalesce(F.sum(F.when(amount > 0, amount)), _zero())
 
 
 def _credit(amount: Column) -> Column:
-    return F.coalesce(F.sum(F.when(amount < 0, amount)), ZERO)
+    return F.coalesce(F.sum(F.when(amount < 0, amount)), _zero())
 
 
 def money_aggregates(amount: str = "amount_value", prefix: str = "") -> list[Column]:
@@ -215,9 +218,9 @@ def reconcile(lines: DataFrame) -> DataFrame:
         carried.alias("carried"),
     ).agg(
         F.sum("copies").alias("n_lines"),
-        F.coalesce(F.sum(a * F.col("copies")), ZERO).alias("exported_balance"),
+        F.coalesce(F.sum(a * F.col("copies")), _zero()).alias("exported_balance"),
         F.sum(F.col("copies") - 1).alias("n_duplicate_lines"),
-        F.coalesce(F.sum(a * (F.col("copies") - 1)), ZERO).alias("duplicate_amount"),
+        F.coalesce(F.sum(a * (F.col("copies") - 1)), _zero()).alias("duplicate_amount"),
         F.sum(F.when(a.isNull(), F.col("copies")).otherwise(0)).alias("n_pending_lines"),
     )
     c = F.col("carried")
@@ -227,7 +230,7 @@ def reconcile(lines: DataFrame) -> DataFrame:
         F.sum("n_duplicate_lines").alias("n_duplicate_lines"),
         F.sum("duplicate_amount").alias("duplicate_amount"),
         F.sum(F.when(c, F.col("n_lines")).otherwise(0)).alias("n_carried_lines"),
-        F.coalesce(F.sum(F.when(c, F.col("exported_balance"))), ZERO).alias("carried_amount"),
+        F.coalesce(F.sum(F.when(c, F.col("exported_balance"))), _zero()).alias("carried_amount"),
         F.sum("n_pending_lines").alias("n_pending_lines"),
         F.max(F.when(~c, F.col("txn_month"))).alias("last_day"),
         F.collect_list(

@@ -52,6 +52,7 @@ def read_csv_declared(spark: SparkSession, path: str, schema: StructType | str)
         .option("header", True)
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", True)
+        .option("recursiveFileLookup", True)
         .csv(path)
     )
 
@@ -78,3 +79,56 @@ def folder_inventory(spark: SparkSession, folder: str, pattern: str = "*") -> Da
         .load(folder)
         .select("path", F.col("length").alias("size_bytes"), "modificationTime")
     )
+
+
+def landing_inventory(
+    spark: SparkSession,
+    folder: str,
+    arrivals: DataFrame | None = None,
+    pattern: str = "*.csv",
+) -> DataFrame:
+    """One row per file of a landing folder: arrival time, line count, size and header.
+
+    Lines are counted, not interpreted; ``size_bytes`` is the stored file size. The arrival
+    time comes from an arrival log ``(file_name, landed_at)`` when one is kept, else from the
+    file's modification time.
+    """
+    from tributary.streaming.landing import relative_name
+
+    text = F.col("value")
+    files = (
+        spark.read.format("text")
+        .option("wholetext", True)
+        .option("recursiveFileLookup", True)
+        .option("pathGlobFilter", pattern)
+        .load(folder)
+        .select(
+            relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.col("_metadata.file_size").alias("size_bytes"),
+            text,
+        )
+    )
+    n_lines = F.when(F.length(text) == 0, F.lit(0)).otherwise(
+        F.size(F.split(text, "\n", -1)) - F.when(text.endswith("\n"), 1).otherwise(0)
+    )
+    out = files.select(
+        "file_name",
+        "modified_at",
+        n_lines.cast("bigint").alias("n_lines"),
+        F.col("size_bytes").cast("bigint").alias("size_bytes"),
+        F.when(F.length(text) > 0, F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")).alias("header"),
+    )
+    if arrivals is not None:
+        out = out.join(arrivals.select("file_name", "landed_at").distinct(), "file_name", "left")
+        landed = F.coalesce("landed_at", "modified_at")
+    else:
+        landed = F.col("modified_at")
+    return out.select(
+        "file_name",
+        landed.alias("landed_at"),
+        "n_lines",
+        (F.col("n_lines") - 1).alias("n_data_lines"),
+        "size_bytes",
+        "header",
+    )
