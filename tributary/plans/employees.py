@@ -194,3 +194,53 @@ def dept_salary_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dept_salary_totals(
         _employees(spark, tables_dir), load_table(spark, tables_dir, "profiles")
     )
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+
+_SEX_SQL = "CASE WHEN gender = 'M' THEN 'Male' WHEN gender = 'F' THEN 'Female' ELSE 'unknown' END"
+
+EMPLOYEE_CLEAN_SQL = f"""
+SELECT emp_id, dept, {_SEX_SQL}, COALESCE(phone, 0), dob, months,
+       CASE WHEN months > 15 THEN 'Senior' ELSE 'Junior' END
+FROM (SELECT DISTINCT * FROM employees)
+"""
+DUPLICATE_COUNT_SQL = """
+SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM employees)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM employees))
+FROM employees
+"""
+DROP_DUPLICATES_SQL = "SELECT DISTINCT * FROM employees"
+GENDER_PIVOT_SQL = f"""
+WITH s AS (SELECT dept, {_SEX_SQL} AS sex FROM employees)
+SELECT dept, NULLIF(count(*) FILTER (WHERE sex = 'Female'), 0), NULLIF(count(*) FILTER (WHERE sex = 'Male'), 0),
+       NULLIF(count(*) FILTER (WHERE sex = 'unknown'), 0)
+FROM s GROUP BY dept
+"""
+DEPT_GENDER_COUNT_SQL = "SELECT dept, gender, count(*) FROM employees GROUP BY dept, gender"
+DEPT_AVG_MONTHS_SQL = "SELECT dept, avg(months) FROM employees GROUP BY dept"
+DISTINCT_DEPTS_SQL = "SELECT DISTINCT dept FROM employees"
+YOUNGEST_TOP_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY dob DESC NULLS LAST, emp_id) AS INT), emp_id, dob
+FROM employees ORDER BY dob DESC NULLS LAST, emp_id LIMIT 100
+"""
+DOB_ORDER_SQL = """
+SELECT row_number() OVER (ORDER BY dob ASC NULLS FIRST, emp_id), emp_id, dob FROM employees
+"""
+TENURE_FILTER_SQL = "SELECT upper(dept), emp_id FROM employees WHERE months > 5"
+DEPT_GENDER_LABEL_SQL = "SELECT emp_id, months * 2, dept || '_' || gender FROM employees"
+FILL_TEXT_NULLS_SQL = """
+SELECT emp_id, COALESCE(dept, 'NA'), COALESCE(gender, 'NA'), phone, dob, months FROM employees
+"""
+PROFILE_JOIN_SQL = """
+SELECT e.emp_id, e.dept, e.gender, e.months, p.name.firstname, p.name.secondname, p.salary
+FROM employees e JOIN profiles p ON e.emp_id = p.id
+"""
+DEPT_SALARY_TOTALS_SQL = """
+WITH j AS (SELECT e.dept, p.salary FROM (SELECT DISTINCT * FROM employees) e JOIN profiles p ON e.emp_id = p.id),
+t AS (SELECT dept, count(*) AS n, sum(salary) AS total FROM j GROUP BY dept)
+SELECT CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, dept ASC NULLS LAST) AS INT), dept, n,
+       CAST(total AS BIGINT)
+FROM t
+"""

@@ -351,3 +351,108 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
     )
     run_change_stream(spark, feed_dir, schema, checkpoint_path, lambda batch: refresh_gold(gold, batch))
     return gold.current()
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+
+_CHANGE_COLUMNS = "_commit_version, _commit_timestamp, _change_type, country, product_name, price, profit, quantity"
+
+
+def _state_sql(version_bound: str = "TRUE") -> str:
+    """Bag arithmetic: baseline plus additions minus removals, one output row per copy."""
+    return f"""
+SELECT country, product_name, price, profit, quantity FROM (
+  SELECT country, product_name, price, profit, quantity, sum(d) AS n FROM (
+    SELECT country, product_name, price, profit, quantity, 1 AS d FROM product_base
+    UNION ALL
+    SELECT country, product_name, price, profit, quantity,
+           CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END
+    FROM product_changes WHERE {version_bound})
+  GROUP BY ALL) t, range(t.n::BIGINT)
+"""
+
+
+CURRENT_STATE_SQL = _state_sql()
+AS_OF_MEDIAN_VERSION_SQL = _state_sql(
+    "_commit_version <= (SELECT percentile_disc(0.5) WITHIN GROUP (ORDER BY commit_version) "
+    "FROM product_commits)"
+)
+GOLD_LOAD_SQL = "SELECT country, product_name, price, profit * quantity FROM product_base"
+GOLD_REFRESH_SQL = f"SELECT country, product_name, price, profit * quantity FROM ({CURRENT_STATE_SQL})"
+GOLD_COUNTRY_TOTALS_SQL = f"""
+SELECT country, count(*), count(*) FILTER (WHERE profit IS NULL), CAST(sum(profit * quantity) AS BIGINT),
+       avg(price)
+FROM ({CURRENT_STATE_SQL}) GROUP BY country
+"""
+READ_CHANGES_SQL = f"SELECT {_CHANGE_COLUMNS} FROM product_changes WHERE _commit_version >= 7"
+DROP_PREIMAGES_SQL = READ_CHANGES_SQL + " AND _change_type != 'update_preimage'"
+UPSERT_ROWS_SQL = READ_CHANGES_SQL + " AND _change_type IN ('update_postimage', 'insert')"
+HISTORY_SQL = """
+WITH c AS (SELECT _commit_version AS v, count(*) FILTER (WHERE _change_type = 'insert') AS i,
+                  count(*) FILTER (WHERE _change_type = 'update_postimage') AS u,
+                  count(*) FILTER (WHERE _change_type = 'delete') AS d
+           FROM product_changes GROUP BY 1)
+SELECT COALESCE(m.commit_version, c.v), m.commit_ts, m.operation, m.user_name,
+       COALESCE(c.i, 0), COALESCE(c.u, 0), COALESCE(c.d, 0)
+FROM product_commits m FULL OUTER JOIN c ON m.commit_version = c.v
+"""
+CAPTURE_CHANGES_SQL = f"""
+WITH s AS ({CURRENT_STATE_SQL}),
+m AS (SELECT greatest((SELECT max(commit_version) FROM product_commits),
+                      (SELECT max(_commit_version) FROM product_changes)) AS v)
+SELECT (SELECT v FROM m) + 1, 'insert', 'France', 'product4', 34, 56, 7653
+UNION ALL SELECT (SELECT v FROM m) + 2, 'update_preimage', * FROM s WHERE country = 'USA'
+UNION ALL SELECT (SELECT v FROM m) + 2, 'update_postimage', country, product_name, price, 200, quantity
+          FROM s WHERE country = 'USA'
+UNION ALL SELECT (SELECT v FROM m) + 3, 'delete', * FROM s WHERE country = 'Mexico'
+"""
+_LATEST_SQL = """
+SELECT country, product_name, arg_max(price, _commit_version) AS price,
+       arg_max(profit, _commit_version) AS profit, arg_max(quantity, _commit_version) AS quantity
+FROM product_changes WHERE _commit_version >= 7 AND _change_type IN ({kinds}) GROUP BY 1, 2
+"""
+MERGE_UPDATE_SQL = f"""
+WITH s AS ({_LATEST_SQL.format(kinds="'update_postimage'")})
+SELECT g.country, g.product_name, g.price,
+       CASE WHEN s.country IS NOT NULL THEN s.price * s.quantity ELSE g.profit * g.quantity END
+FROM product_base g LEFT JOIN s ON g.country = s.country AND g.product_name = s.product_name
+"""
+MERGE_DELETE_SQL = """
+SELECT country, product_name, price, profit * quantity FROM product_base g
+WHERE NOT EXISTS (SELECT 1 FROM product_changes s WHERE s._commit_version >= 7 AND s._change_type = 'delete'
+                  AND s.country = g.country AND s.product_name = g.product_name)
+"""
+MERGE_INSERT_SQL = f"""
+WITH s AS ({_LATEST_SQL.format(kinds="'insert'")})
+SELECT country, product_name, price, profit * quantity FROM product_base
+UNION ALL
+SELECT country, product_name, price, price * quantity FROM s
+WHERE NOT EXISTS (SELECT 1 FROM product_base g WHERE g.country = s.country AND g.product_name = s.product_name)
+"""
+KEYED_UPSERT_SQL = f"""
+WITH s AS ({_LATEST_SQL.format(kinds="'insert', 'update_postimage'")})
+SELECT country, product_name, price, profit * quantity FROM product_base g
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE g.country = s.country AND g.product_name = s.product_name)
+UNION ALL SELECT country, product_name, price, profit * quantity FROM s
+"""
+_INSERTED_SQL = (
+    "SELECT country, product_name, price, profit, quantity FROM product_changes "
+    "WHERE _change_type = 'insert'"
+)
+_BASE_SQL = "SELECT country, product_name, price, profit, quantity FROM product_base"
+WRITE_MODES_SQL = f"""
+SELECT 'overwrite', * FROM ({_INSERTED_SQL})
+UNION ALL SELECT 'append', * FROM ({_BASE_SQL}) UNION ALL SELECT 'append', * FROM ({_INSERTED_SQL})
+UNION ALL SELECT 'ignore', * FROM ({_BASE_SQL})
+UNION ALL SELECT 'error', * FROM ({_BASE_SQL})
+"""
+ADD_COLUMNS_SQL = f"""
+SELECT country, product_name, price, profit, NULL::BIGINT FROM product_base
+UNION ALL {_INSERTED_SQL}
+"""
+DESCRIBE_SQL = """
+SELECT * FROM (VALUES (1, 'country', 'string'), (2, 'product_name', 'string'), (3, 'price', 'bigint'),
+                      (4, 'profit', 'bigint'), (5, 'quantity', 'bigint'))
+"""
+BRONZE_TO_SILVER_SQL = "SELECT * FROM employees WHERE phone IS NOT NULL"

@@ -181,3 +181,51 @@ def profile_greeting_udf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def info_age_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return info_age_field(_profiles(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+
+SCORES_ARRAY_FUNCTIONS_SQL = """
+SELECT id, CAST(len(scores) AS INT),
+       CASE WHEN scores IS NULL THEN NULL WHEN list_contains(scores, 5) THEN true
+            WHEN len(list_filter(scores, lambda x: x IS NULL)) > 0 THEN NULL ELSE false END,
+       list_sort(scores, 'ASC', 'NULLS FIRST')
+FROM profiles
+"""
+SCORES_EXPLODE_SQL = """
+SELECT id, CAST(unnest(range(0, len(scores))) AS INT), unnest(scores)
+FROM profiles WHERE scores IS NOT NULL AND len(scores) > 0
+"""
+SCORES_SLICE_DISTINCT_REVERSE_SQL = """
+SELECT id, scores[1:3],
+       list_filter(scores, lambda x, i: len(list_filter(scores[1:i - 1], lambda y: y IS NOT DISTINCT FROM x)) = 0),
+       list_reverse(scores)
+FROM profiles
+"""
+SKILLS_SPLIT_SQL = "SELECT id, string_split(skills, ','), CAST(len(string_split(skills, ',')) AS INT) FROM profiles"
+SKILLS_TAGS_UNION_SQL = """
+WITH p AS (
+  SELECT id,
+         COALESCE(list_filter(list_transform(string_split(skills, ','), lambda x: trim(x, ' ')), lambda x: x <> ''), [])
+         || COALESCE(CASE WHEN json_valid(payload) AND json_type(payload, '$.tags') = 'ARRAY'
+                          THEN json_extract_string(payload, '$.tags[*]') END, []) AS l
+  FROM profiles)
+SELECT id, list_filter(l, lambda x, i: len(list_filter(l[1:i - 1], lambda y: y IS NOT DISTINCT FROM x)) = 0) FROM p
+"""
+NAME_FIELDS_SQL = """
+SELECT id, name, name.firstname, name.secondname, name.firstname || ' ' || name.secondname, salary FROM profiles
+"""
+ATTRIBUTES_MAP_FUNCTIONS_SQL = """
+SELECT id, list_sort(map_keys(attributes)),
+       list_transform(list_sort(map_keys(attributes)), lambda k: attributes[k]), attributes['height']
+FROM profiles
+"""
+ADDRESS_FLATTEN_SQL = "SELECT id, name.firstname, address['city'], address['zip'] FROM profiles"
+PAYLOAD_JSON_EXTRACT_SQL = """
+SELECT id, CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.name') END,
+       CASE WHEN json_valid(payload) THEN json_extract_string(payload, '$.age') END
+FROM profiles
+"""
+GREETING_SQL = "SELECT id, 'Hello, ' || COALESCE(name.firstname, 'None') FROM profiles"
+INFO_AGE_SQL = "SELECT id, info.age FROM profiles"

@@ -374,3 +374,96 @@ def description_suffix_filter_job(spark: SparkSession, tables_dir: str) -> DataF
 
 def statement_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(_activity(spark, tables_dir))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+
+_AMOUNT_SQL = (
+    "CASE WHEN regexp_full_match(replace(trim(amount, ' '), ',', ''), '-?[0-9]+(\\.[0-9]{1,2})?') "
+    "THEN TRY_CAST(replace(trim(amount, ' '), ',', '') AS DECIMAL(18,2)) END"
+)
+_DATE_SQL = (
+    "CASE WHEN regexp_full_match(trim(txn_date, ' '), '[0-9]{4}-[0-9]{2}-[0-9]{2}') "
+    "THEN TRY_CAST(trim(txn_date, ' ') AS DATE) END"
+)
+_LEDGER_SQL = f"SELECT *, {_DATE_SQL} AS d, {_AMOUNT_SQL} AS a FROM card_activity"
+_MONEY_SQL = (
+    "COALESCE(SUM(a) FILTER (WHERE a > 0), 0) AS spent, "
+    "COALESCE(SUM(a) FILTER (WHERE a < 0), 0) AS credit, COALESCE(SUM(a), 0) AS balance"
+)
+
+STATEMENT_TOTALS_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT statement_id, account_id, count(*) AS n_lines, count(*) FILTER (WHERE a IS NULL) AS n_unparsed,
+       {_MONEY_SQL}
+FROM l GROUP BY statement_id, account_id
+"""
+
+STATEMENT_BALANCE_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT count(DISTINCT statement_id) AS n_statements, count(*) AS n_lines,
+       COALESCE(SUM(a) FILTER (WHERE a > 0), 0), COALESCE(SUM(a) FILTER (WHERE a < 0), 0),
+       COALESCE(SUM(a), 0)
+FROM l
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, count(*) AS n_lines, {_MONEY_SQL}
+FROM l GROUP BY 1, 2
+"""
+
+ACCOUNT_MONTHLY_BALANCE_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT account_id, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, count(*) AS n_lines,
+       {_MONEY_SQL}
+FROM l GROUP BY 1, 2, 3
+"""
+
+ACTIVE_MONTHS_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT DISTINCT CAST(year(d) AS INT), CAST(month(d) AS INT) FROM l WHERE d IS NOT NULL
+"""
+
+CREDIT_LINES_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT statement_id, line_no, d, description, a FROM l WHERE a < 0
+"""
+
+DUPLICATE_LINES_SQL = """
+SELECT count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM card_activity)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM card_activity))
+FROM card_activity
+"""
+
+LINE_VALIDATION_SQL = f"""
+WITH l AS ({_LEDGER_SQL})
+SELECT statement_id, line_no, d, a, txn_date, amount,
+       CASE WHEN d IS NULL OR a IS NULL THEN 'quarantine' ELSE 'ok' END,
+       CASE WHEN d IS NULL AND a IS NULL THEN 'bad_both' WHEN d IS NULL THEN 'bad_date'
+            WHEN a IS NULL THEN 'bad_amount' END
+FROM l
+"""
+
+MERCHANT_SPEND_TOP_SQL = f"""
+WITH m AS (SELECT upper(trim(description, ' ')) AS merchant, {_AMOUNT_SQL} AS a
+           FROM card_activity WHERE description IS NOT NULL),
+s AS (SELECT merchant, count(*) AS n_lines, sum(a) AS total FROM m WHERE a > 0 GROUP BY merchant)
+SELECT CAST(row_number() OVER (ORDER BY total DESC, merchant) AS INT), merchant, n_lines, total
+FROM s ORDER BY total DESC, merchant LIMIT 20
+"""
+
+TEXT_PROFILE_SQL = """
+SELECT statement_id, line_no, upper(description), CAST(length(description) AS INT) FROM card_activity
+"""
+
+STRING_FUNCTIONS_SQL = """
+SELECT statement_id, line_no, substring(description, 1, 8), lower(description), trim(description, ' '),
+       txn_date || '-' || trim(description, ' '), string_split(trim(description, ' '), ' ')
+FROM card_activity
+"""
+
+LIKE_FILTER_SQL = "SELECT * FROM card_activity WHERE description LIKE '%REFUND%'"
+PREFIX_FILTER_SQL = "SELECT * FROM card_activity WHERE starts_with(description, 'AUTOPAY')"
+SUFFIX_FILTER_SQL = "SELECT * FROM card_activity WHERE ends_with(description, 'FARE')"
