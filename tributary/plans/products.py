@@ -408,9 +408,9 @@ UNION ALL SELECT (SELECT v FROM m) + 2, 'update_postimage', country, product_nam
 UNION ALL SELECT (SELECT v FROM m) + 3, 'delete', * FROM s WHERE country = 'Mexico'
 """
 _LATEST_SQL = """
-SELECT country, product_name, arg_max(price, _commit_version) AS price,
-       arg_max(profit, _commit_version) AS profit, arg_max(quantity, _commit_version) AS quantity
-FROM product_changes WHERE _commit_version >= 7 AND _change_type IN ({kinds}) GROUP BY 1, 2
+SELECT country, product_name, price, profit, quantity
+FROM product_changes WHERE _commit_version >= 7 AND _change_type IN ({kinds})
+QUALIFY row_number() OVER (PARTITION BY country, product_name ORDER BY _commit_version DESC) = 1
 """
 MERGE_UPDATE_SQL = f"""
 WITH s AS ({_LATEST_SQL.format(kinds="'update_postimage'")})
