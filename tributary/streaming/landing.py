@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
@@ -342,8 +343,9 @@ class LandingIngest:
         try:
             query.awaitTermination()
         except StreamingQueryException as err:
-            if "SchemaEvolutionError" in str(err) or "outside the stored schema" in str(err):
-                raise SchemaEvolutionError(str(err).splitlines()[0]) from err
+            found = re.search(r"SchemaEvolutionError: (.*outside the stored schema)", str(err))
+            if found:
+                raise SchemaEvolutionError(found.group(1)) from err
             raise
 
     def table(self) -> DataFrame:
