@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.operators.changes import ADDED, CHANGE_TYPE, REMOVED, VERSION
+from tributary.operators.joins import bounded
 
 
 @dataclass
@@ -56,7 +57,8 @@ def assert_single_match(target: DataFrame, source: DataFrame, keys: list[str]) -
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > 1)
     )
-    clash = repeated.join(target.select(*keys), keys, "left_semi").limit(1).collect()
+    repeated_keys, _ = bounded(repeated.select(*keys))
+    clash = target.select(*keys).join(repeated_keys, keys, "left_semi").limit(1).collect()
     if clash:
         shown = ", ".join(f"{k}={clash[0][k]!r}" for k in keys)
         raise MergeConflictError(f"a target row matches several source rows ({shown})")
@@ -77,8 +79,9 @@ def merge_into(
     """
     if check_single_match:
         assert_single_match(target, source, keys)
+    src, _ = bounded(source.withColumn("_src", F.lit(True)))
     t = target.alias("t")
-    s = source.withColumn("_src", F.lit(True)).alias("s")
+    s = src.alias("s")
     joined = t.join(s, _key_condition(keys), "left")
     hit = F.col("s._src").isNotNull()
     action = F.lit(-1)
@@ -97,7 +100,11 @@ def merge_into(
         out.append(value.cast(target.schema[c].dataType).alias(c))
     result = kept.select(*out)
     if not_matched is not None:
-        unmatched = s.join(t.select(*keys).alias("t"), _key_condition(keys), "left_anti")
+        # Semi-join the target's keys to the (small) source keys first, so finding the
+        # unmatched source rows never shuffles the whole target.
+        src_keys, _ = bounded(source.select(*keys).distinct())
+        matched_keys = target.select(*keys).join(src_keys, keys, "left_semi").distinct()
+        unmatched = s.join(matched_keys.alias("t"), _key_condition(keys), "left_anti")
         if not_matched.condition is not None:
             unmatched = unmatched.where(F.coalesce(not_matched.condition, F.lit(False)))
         inserted = unmatched.select(
@@ -115,7 +122,8 @@ def merge_into(
 def keyed_upsert(target: DataFrame, source: DataFrame, keys: list[str]) -> DataFrame:
     """Replace whole target rows by key with source rows and append the rest."""
     src = source.select(*target.columns)
-    return target.join(src.select(*keys), keys, "left_anti").unionByName(src)
+    src_keys, _ = bounded(src.select(*keys).distinct())
+    return target.join(src_keys, keys, "left_anti").unionByName(src)
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -136,7 +144,7 @@ class DuplicateKeyError(ValueError):
 
 
 def collapse_by_key(
-    changes: DataFrame, keys: list[str], current_keys: DataFrame
+    changes: DataFrame, keys: list[str], current_keys: DataFrame, touched: DataFrame | None = None
 ) -> DataFrame:
     """One row per key touched by ``changes``: whether it survives and its last added values.
 
@@ -149,7 +157,8 @@ def collapse_by_key(
     """
     kind = F.col(CHANGE_TYPE)
     value_cols = [c for c in changes.columns if c not in keys and c not in (VERSION, CHANGE_TYPE)]
-    touched = changes.select(*keys).distinct()
+    if touched is None:
+        touched = changes.select(*keys).distinct()
     start = (
         current_keys.join(touched, keys, "left_semi")
         .groupBy(*keys)
@@ -204,13 +213,14 @@ def refresh_from_changes(
     added back, so a delete never inserts and a renamed key appears only under its new name.
     Raises ``DuplicateKeyError`` (before anything is written) if a key would hold two rows.
     """
-    per_key = collapse_by_key(changes, keys, table.select(*keys)).checkpoint(eager=True)
+    touched, _ = bounded(changes.select(*keys).distinct())
+    per_key = collapse_by_key(changes, keys, table.select(*keys), touched).checkpoint(eager=True)
     bad = per_key.where(F.col("_bad")).limit(1).collect()
     if bad:
         shown = ", ".join(f"{k}={bad[0][k]!r}" for k in keys)
         raise DuplicateKeyError(f"change feed leaves a key not unique ({shown})")
     survivors = transform(per_key.where(F.col("_present")).drop("_present", "_bad"))
-    kept = table.join(per_key.select(*keys), keys, "left_anti")
+    kept = table.join(touched, keys, "left_anti")
     return kept.unionByName(survivors.select(*table.columns))
 
 
@@ -250,8 +260,10 @@ def literal_merge_history(
         F.first(CHANGE_TYPE).alias("_type"),
         F.first("_upd").alias("_upd"),
     )
+    events = events.checkpoint(eager=True)
+    touched, _ = bounded(events.select(*keys).distinct())
     start = (
-        target.join(events.select(*keys).distinct(), keys, "left_semi")
+        target.join(touched, keys, "left_semi")
         .groupBy(*keys)
         .agg(F.count(F.lit(1)).alias("_t0"))
     )
@@ -291,11 +303,14 @@ def literal_merge_history(
         raise MergeConflictError(f"a target row matches several source rows ({shown})")
 
     # Target rows of untouched keys (and NULL keys, which never match) stay as they are.
-    untouched = target.join(per_key.select(*keys), keys, "left_anti")
+    untouched = target.join(touched, keys, "left_anti")
     # Alive keys never re-created keep their original rows, with the last update applied.
-    original = target.join(
-        per_key.where(F.col("_alive") & F.col("_creation_v").isNull()), keys, "inner"
-    ).withColumn(col_name, F.coalesce(F.col("_new_value"), F.col(col_name)))
+    kept_keys, _ = bounded(
+        per_key.where(F.col("_alive") & F.col("_creation_v").isNull()).select(*keys, "_new_value")
+    )
+    original = target.join(kept_keys, keys, "inner").withColumn(
+        col_name, F.coalesce(F.col("_new_value"), F.col(col_name))
+    )
     # Alive keys re-created at some version hold that version's inserted rows.
     recreated = per_key.where(F.col("_alive") & F.col("_creation_v").isNotNull()).select(
         *[F.col(k).alias(f"_key_{k}") for k in keys], "_creation_v", "_new_value"

@@ -326,22 +326,19 @@ def statement_duplicate_lines_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def statement_line_validation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write ok lines to a clean table and the rest, raw text kept, to a quarantine table."""
+    """Write ok lines to a clean table and the rest, raw text kept, to a quarantine table.
+
+    Each table is written straight from the scan (parsing is cheap next to writing), and the
+    result is read back from the two tables.
+    """
     checked = validate_lines(_activity(spark, tables_dir))
     root = work_dir(spark, "statement_lines")
-    checked.write.mode("overwrite").partitionBy("status").parquet(f"{root}/checked")
-    spark = checked.sparkSession
-    stored = spark.read.parquet(f"{root}/checked")
-    stored.where(F.col("status") == "ok").drop("raw_date", "raw_amount", "reason").write.mode(
-        "overwrite"
-    ).parquet(f"{root}/clean")
-    stored.where(F.col("status") == "quarantine").write.mode("overwrite").parquet(
-        f"{root}/quarantine"
-    )
-    return stored.select(
-        "statement_id", "line_no", "txn_date", "amount", "raw_date", "raw_amount", "status",
-        "reason",
-    )
+    ok = F.col("status") == "ok"
+    checked.where(ok).write.mode("overwrite").parquet(f"{root}/clean")
+    checked.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/clean")
+    quarantine = spark.read.parquet(f"{root}/quarantine")
+    return clean.unionByName(quarantine)
 
 
 def merchant_spend_top_job(spark: SparkSession, tables_dir: str) -> DataFrame:
