@@ -34,7 +34,7 @@ from tributary.operators.merge import (
 )
 from tributary.sources import catalog
 from tributary.sources.snapshots import SnapshotTable
-from tributary.tables import fresh_database, load_table, work_dir
+from tributary.tables import fresh_database, load_table, register_table, work_dir
 
 PRODUCT_COLUMNS = ["country", "product_name", "price", "profit", "quantity"]
 KEY = ["country", "product_name"]
@@ -128,9 +128,13 @@ def _commits(spark, tables_dir) -> DataFrame:
 def product_gold_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write product_base as silver version 0, then derive and write gold."""
     root = work_dir(spark, "products")
-    silver = TrackedTable(spark, f"{root}/silver").create(_base(spark, tables_dir), version=0)
+    db = fresh_database(spark, "products")
+    tracked = TrackedTable(spark, f"{root}/silver")
+    tracked.create(_base(spark, tables_dir), version=0)
+    silver = register_table(spark, f"`{db}`.silver_products", tracked.snapshot_path(0))
     gold = SnapshotTable(spark, f"{root}/gold")
-    return gold.write(gold_transform(silver), applied_version=0)
+    gold.write(gold_transform(silver), applied_version=0)
+    return register_table(spark, f"`{db}`.gold_products", gold.current_path)
 
 
 def silver_current_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -328,12 +332,13 @@ def describe_table_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def employee_bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw employees into a tracked bronze table; silver keeps the rows with a phone."""
     root = work_dir(spark, "employees_layers")
+    db = fresh_database(spark, "employees_layers")
     bronze = TrackedTable(spark, f"{root}/bronze")
-    rows = bronze.create(load_table(spark, tables_dir, "employees"), version=0)
+    bronze.create(load_table(spark, tables_dir, "employees"), version=0)
+    rows = register_table(spark, f"`{db}`.emp_bronze", bronze.snapshot_path(0))
     bronze.enable_change_capture(version=1)
-    silver = rows.where(F.col("phone").isNotNull())
-    silver.write.mode("overwrite").parquet(f"{root}/silver")
-    return spark.read.parquet(f"{root}/silver")
+    rows.where(F.col("phone").isNotNull()).write.mode("overwrite").parquet(f"{root}/silver")
+    return register_table(spark, f"`{db}`.emp_silver", f"{root}/silver")
 
 
 def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str) -> DataFrame:

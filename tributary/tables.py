@@ -18,10 +18,13 @@ def shared_dir(spark: SparkSession) -> str:
     Every executor can reach it, so written tables and stream checkpoints survive the loss
     of any one machine. Jobs never fall back to a machine-local folder.
     """
-    path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         # Set at run time with SparkContext.setCheckpointDir rather than in the conf.
-        path = spark.sparkContext.getCheckpointDir()
+        try:
+            path = spark.sparkContext.getCheckpointDir()
+        except Exception:  # sessions without a local SparkContext
+            path = None
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder all executors share"
@@ -43,3 +46,10 @@ def fresh_database(spark: SparkSession, job: str) -> str:
     name = f"{job}_{uuid.uuid4().hex[:10]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{name}` LOCATION '{location}/warehouse'")
     return name
+
+
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Name the Parquet folder ``path`` in the catalog (an external table) and return it."""
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=path, source="parquet")
+    return spark.table(name)
