@@ -82,10 +82,6 @@ def convert(raw: Column, dtype: str) -> Column:
     return raw.try_cast(dtype)
 
 
-def _literal(text: str) -> Column:
-    return F.lit(text)
-
-
 def read_landing_stream(spark: SparkSession, source_dir: str, options: IngestOptions) -> DataFrame:
     """New files of the landing folder as a stream: one row per file with its whole text."""
     return (
@@ -107,7 +103,7 @@ def relative_name(path: Column, source_dir: str) -> Column:
     """The file path below ``source_dir``."""
     root = source_dir.rstrip("/")
     if root.startswith("file:"):
-        root = root[len("file:"):]
+        root = "/" + root[len("file:"):].lstrip("/")
     marker = root + "/"
     return F.substring(path, F.locate(marker, path) + F.lit(len(marker)), F.lit(1 << 30))
 
@@ -283,8 +279,8 @@ class LandingIngest:
             for h in headers:
                 hit = bindings[h].get(name.lower())
                 if hit is not None:
-                    expr = (F.when(F.col("header") == _literal(h), field(hit[0])) if expr is None
-                            else expr.when(F.col("header") == _literal(h), field(hit[0])))
+                    expr = (F.when(F.col("header") == F.lit(h), field(hit[0])) if expr is None
+                            else expr.when(F.col("header") == F.lit(h), field(hit[0])))
             raw[name] = expr if expr is not None else F.lit(None).cast("string")
             out.append(convert(raw[name], dtype).cast(dtype).alias(name))
         if rescue:
@@ -300,8 +296,8 @@ class LandingIngest:
                     elif low not in known and opts.mode == "rescue":
                         pairs += [F.lit(spelling), field(i)]
                 m = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,string>")
-                per_header = (F.when(F.col("header") == _literal(h), m) if per_header is None
-                              else per_header.when(F.col("header") == _literal(h), m))
+                per_header = (F.when(F.col("header") == F.lit(h), m) if per_header is None
+                              else per_header.when(F.col("header") == F.lit(h), m))
             kept = F.map_filter(per_header, lambda k, v: v.isNotNull())
             out.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(rescue))
         return data.select(*out, "file_name", "line_no", F.col("landed_at").alias("_landed_at"))
