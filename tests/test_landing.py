@@ -148,3 +148,21 @@ def test_upsert_keeps_latest_line(spark, scratch):
     assert got[2]["City"] == "Oslo" and sorted(got) == [1, 2]
     quarantine = spark.read.parquet(f"{scratch}/t/quarantine").collect()
     assert len(quarantine) == 1 and quarantine[0]["file_name"] == "b.csv"
+
+
+def test_odd_files(spark, scratch):
+    # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
+    # Windows line ends and an empty file.
+    folder = f"{scratch}/land ing"
+    land(folder, [
+        ("a b.csv", "﻿Emp_id,x.y\r\n1,one\r\n"),
+        ("c+d.csv", "x.y,Emp_id\n,2\n"),
+        ("empty.csv", ""),
+    ])
+    ingest = LandingIngest(spark, folder, f"{scratch}/t", f"{scratch}/c", f"{scratch}/s", IngestOptions())
+    ingest.run()
+    got = rows_by_id(ingest.table())
+    assert got[1]["x.y"] == "one" and got[1]["file_name"] == "a b.csv"
+    assert got[2]["x.y"] is None and got[2]["file_name"] == "c+d.csv"
+    inv = {r["file_name"]: r for r in landing_inventory(spark, folder).collect()}
+    assert set(inv) == {"a b.csv", "c+d.csv"} and inv["a b.csv"]["n_lines"] == 2

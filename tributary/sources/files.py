@@ -91,7 +91,8 @@ def landing_inventory(
 
     Lines are counted, not interpreted; ``size_bytes`` is the stored file size. The arrival
     time comes from an arrival log ``(file_name, landed_at)`` when one is kept, else from the
-    file's modification time.
+    file's modification time. Zero-byte files are invisible to Spark's file sources and are
+    not listed.
     """
     from tributary.streaming.landing import relative_name
 

@@ -100,12 +100,13 @@ def read_landing_stream(spark: SparkSession, source_dir: str, options: IngestOpt
 
 
 def relative_name(path: Column, source_dir: str) -> Column:
-    """The file path below ``source_dir``."""
+    """The file path below ``source_dir``, decoded (file metadata paths are URI-encoded)."""
     root = source_dir.rstrip("/")
     if root.startswith("file:"):
         root = "/" + root[len("file:"):].lstrip("/")
     marker = root + "/"
-    return F.substring(path, F.locate(marker, path) + F.lit(len(marker)), F.lit(1 << 30))
+    decoded = F.url_decode(F.regexp_replace(path, r"\+", "%2B"))
+    return F.substring(decoded, F.locate(marker, decoded) + F.lit(len(marker)), F.lit(1 << 30))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -220,6 +221,8 @@ class LandingIngest:
             )
         lines = file_lines(files).persist()
         heads = lines.where(F.col("line_no") == 1).select("file_name", "landed_at", "header").collect()
+        # An empty file has no header and no rows; it neither sets nor widens the schema.
+        heads = [r for r in heads if parse_header(r["header"] or "")]
         ordered = sorted(heads, key=lambda r: (r["landed_at"], r["file_name"]))
         if not ordered:
             lines.unpersist()
@@ -357,7 +360,7 @@ class LandingIngest:
         rescue = self.options.rescue_column
         extra = [c for c in (rescue,) if c and c in rows.columns]
         cols = [
-            (F.col(n) if n in rows.columns else F.lit(None).cast(t)).alias(n)
+            (F.col(f"`{n}`") if n in rows.columns else F.lit(None).cast(t)).alias(n)
             for n, t in (current[1] if current else [])
         ]
         return rows.select(*cols, *extra, "file_name", "line_no", "_landed_at", "_batch_id")
