@@ -15,6 +15,7 @@ from tributary.operators.changes import (
     capture_update,
     read_changes,
     replay,
+    version_diff,
 )
 from tributary.operators.merge import (
     DuplicateKeyError,
@@ -204,3 +205,15 @@ def test_literal_merge_equals_version_loop(spark, seed_value):
     target = PR.gold_transform(spark.createDataFrame(base, SILVER))
     source = spark.createDataFrame(feed, FEED)
     assert bag(literal(target, source)) == bag(brute_force_literal(spark, target, source))
+
+
+def test_version_diff_equals_state_difference(spark):
+    feed = scenario_feed(spark)
+    for lo, hi in ((0, 4), (2, 3), (3, 4), (4, 4)):
+        before = replay(seed(spark), feed, COLS, upto_version=lo)
+        after = replay(seed(spark), feed, COLS, upto_version=hi)
+        added = bag(after.exceptAll(before))
+        removed = bag(before.exceptAll(after))
+        diff = version_diff(feed, COLS, lo, hi).collect()
+        assert Counter({tuple(r[1:6]): r["copies"] for r in diff if r["change"] == "added"}) == added
+        assert Counter({tuple(r[1:6]): r["copies"] for r in diff if r["change"] == "removed"}) == removed

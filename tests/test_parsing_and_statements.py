@@ -173,3 +173,18 @@ def test_table_statements_law(spark, sf001):
     assert monthly == bal["balance"]
     dup = duplicate_summary(df).first()
     assert dup["n_rows"] == df.count() and dup["n_distinct"] == df.distinct().count()
+
+
+def test_month_close_carries_balances(spark):
+    rows = [
+        (1, 7, 1, "2024-01-05", "A", "100.00"),
+        (1, 7, 2, "2024-01-20", "B", "-30.00"),
+        (2, 7, 1, "2024-03-02", "C", "5.00"),
+        (2, 7, 2, "bad", "D", "999.00"),
+        (3, 8, 1, "2024-03-01", "E", "-1.00"),
+    ]
+    got = {(r["account_id"], r["month"]): r for r in statements.month_close(lines_df(spark, rows)).collect()}
+    assert set(got) == {(7, 1), (7, 3), (8, 3)}
+    assert (got[(7, 1)]["opening_balance"], got[(7, 1)]["closing_balance"]) == (Decimal("0.00"), Decimal("70.00"))
+    assert (got[(7, 3)]["opening_balance"], got[(7, 3)]["closing_balance"]) == (Decimal("70.00"), Decimal("75.00"))
+    assert got[(8, 3)]["closing_balance"] == Decimal("-1.00") and got[(8, 3)]["credit"] == Decimal("-1.00")

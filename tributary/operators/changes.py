@@ -92,6 +92,33 @@ def replay(
     )
 
 
+def version_diff(
+    changes: DataFrame, columns: list[str], from_version: Column | int, to_version: Column | int | None = None
+) -> DataFrame:
+    """Net row differences between the states at ``from_version`` and ``to_version``.
+
+    Computed from the feed between the two versions alone, without rebuilding either state:
+    per distinct row value, additions minus removals. Positive nets are rows ``added`` (that
+    many copies), negative ones rows ``removed``.
+    """
+    lo = from_version if isinstance(from_version, Column) else F.lit(from_version)
+    window = changes.where(F.col(VERSION) > lo)
+    if to_version is not None:
+        hi = to_version if isinstance(to_version, Column) else F.lit(to_version)
+        window = window.where(F.col(VERSION) <= hi)
+    kind = F.col(CHANGE_TYPE)
+    net = window.groupBy(*columns).agg(
+        F.sum(F.when(kind.isin(*ADDED), 1).when(kind.isin(*REMOVED), -1).otherwise(0))
+        .cast("bigint")
+        .alias("_net")
+    )
+    return net.where(F.col("_net") != 0).select(
+        F.when(F.col("_net") > 0, "added").otherwise("removed").alias("change"),
+        *columns,
+        F.abs("_net").alias("copies"),
+    )
+
+
 # ---------------------------------------------------------------------------------------------
 # Row changes. Each returns the new state and the change rows it produced (without version).
 

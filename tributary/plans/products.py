@@ -22,6 +22,7 @@ from tributary.operators.changes import (
     read_changes,
     replay,
     upsert_rows,
+    version_diff,
 )
 from tributary.operators.merge import (
     WhenMatched,
@@ -181,6 +182,12 @@ def silver_capture_changes_job(spark: SparkSession, tables_dir: str) -> DataFram
     return table.changes(last + 1).select(VERSION, CHANGE_TYPE, *PRODUCT_COLUMNS)
 
 
+def silver_version_diff_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows added and removed between the median commit version and the latest state."""
+    since = lower_median_version(_commits(spark, tables_dir))
+    return version_diff(_changes(spark, tables_dir), PRODUCT_COLUMNS, since)
+
+
 def cdc_read_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_changes(_changes(spark, tables_dir), START_VERSION)
 
@@ -461,3 +468,15 @@ SELECT * FROM (VALUES (1, 'country', 'string'), (2, 'product_name', 'string'), (
                       (4, 'profit', 'bigint'), (5, 'quantity', 'bigint'))
 """
 BRONZE_TO_SILVER_SQL = "SELECT * FROM employees WHERE phone IS NOT NULL"
+VERSION_DIFF_SQL = """
+WITH n AS (
+  SELECT country, product_name, price, profit, quantity,
+         sum(CASE WHEN _change_type IN ('insert', 'update_postimage') THEN 1 ELSE -1 END) AS net
+  FROM product_changes
+  WHERE _commit_version > (SELECT percentile_disc(0.5) WITHIN GROUP (ORDER BY commit_version)
+                           FROM product_commits)
+  GROUP BY ALL)
+SELECT CASE WHEN net > 0 THEN 'added' ELSE 'removed' END, country, product_name, price, profit, quantity,
+       abs(net)
+FROM n WHERE net <> 0
+"""

@@ -109,6 +109,37 @@ def credit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def month_close(lines: DataFrame) -> DataFrame:
+    """Per card account and month: opening balance, spend, credits and closing balance.
+
+    The opening balance is the running balance of the account's earlier months; lines without
+    a valid date cannot be placed in a month and are left out. The running window is per
+    account, so its length is the number of months the account is active.
+    """
+    monthly = (
+        ledger(lines)
+        .where(F.col("txn_day").isNotNull())
+        .groupBy("account_id", F.year("txn_day").alias("year"), F.month("txn_day").alias("month"))
+        .agg(F.count(F.lit(1)).alias("n_lines"), *money_aggregates())
+    )
+    earlier = (
+        Window.partitionBy("account_id")
+        .orderBy("year", "month")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    opening = F.coalesce(F.sum("balance").over(earlier), _zero()).cast("decimal(28,2)")
+    return monthly.select(
+        "account_id",
+        "year",
+        "month",
+        "n_lines",
+        opening.alias("opening_balance"),
+        "spent",
+        "credit",
+        (opening + F.col("balance")).cast("decimal(28,2)").alias("closing_balance"),
+    )
+
+
 def validate_lines(lines: DataFrame) -> DataFrame:
     """Typed values plus a status: ``ok`` or ``quarantine`` with the reason."""
     d = parse_iso_date("txn_date")
@@ -369,6 +400,10 @@ def description_suffix_filter_job(spark: SparkSession, tables_dir: str) -> DataF
     return filter_suffix(_activity(spark, tables_dir), "FARE")
 
 
+def statement_month_close_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return month_close(_activity(spark, tables_dir))
+
+
 def statement_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(_activity(spark, tables_dir))
 
@@ -464,3 +499,17 @@ FROM card_activity
 LIKE_FILTER_SQL = "SELECT * FROM card_activity WHERE description LIKE '%REFUND%'"
 PREFIX_FILTER_SQL = "SELECT * FROM card_activity WHERE starts_with(description, 'AUTOPAY')"
 SUFFIX_FILTER_SQL = "SELECT * FROM card_activity WHERE ends_with(description, 'FARE')"
+
+MONTH_CLOSE_SQL = f"""
+WITH l AS ({_LEDGER_SQL}),
+m AS (SELECT account_id, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, count(*) AS n_lines,
+             {_MONEY_SQL}
+      FROM l WHERE d IS NOT NULL GROUP BY 1, 2, 3)
+SELECT account_id, year, month, n_lines,
+       COALESCE(sum(balance) OVER (PARTITION BY account_id ORDER BY year, month
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0),
+       spent, credit,
+       sum(balance) OVER (PARTITION BY account_id ORDER BY year, month
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+FROM m
+"""
