@@ -11,7 +11,7 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
 
     Grouping by every column treats NULLs as equal, unlike ``count(DISTINCT ...)`` which skips
     rows holding a NULL, and it answers both counts from one scan and one shuffle (the
-    reference-style ``count() - dropDuplicates().count()`` scans twice). Each group is one
+    two-action ``count() - dropDuplicates().count()`` scans twice). Each group is one
     distinct row, so no group is hot however skewed a single column is.
     """
     per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))

@@ -197,7 +197,7 @@ def dept_salary_totals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+# DuckDB SQL stating each job's result over the raw tables (registered as views); tests compare.
 
 _SEX_SQL = "CASE WHEN gender = 'M' THEN 'Male' WHEN gender = 'F' THEN 'Female' ELSE 'unknown' END"
 

@@ -40,7 +40,7 @@ from tributary.tables import fresh_database, load_table, register_table, work_di
 PRODUCT_COLUMNS = ["country", "product_name", "price", "profit", "quantity"]
 KEY = ["country", "product_name"]
 GOLD_COLUMNS = ["country", "product_name", "price", "net_profit"]
-# The change feed is read from this version on, as in the original pipeline.
+# Feed readers and merges start at this change version.
 START_VERSION = 7
 # The row inserted, the update applied and the delete run by the change-capture demo.
 NEW_PRODUCT = ("France", "product4", 34, 56, 7653)
@@ -224,7 +224,7 @@ def _literal_source(spark, tables_dir) -> DataFrame:
 
 
 def gold_merge_literal_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Replay the original MERGE statement once per feed version and write the result."""
+    """Apply the gold MERGE statement once per feed version, literally, and write the result."""
     target = gold_transform(_base(spark, tables_dir))
     merged = literal_merge_history(
         target,
@@ -366,7 +366,7 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+# DuckDB SQL stating each job's result over the raw tables (registered as views); tests compare.
 
 _CHANGE_COLUMNS = "_commit_version, _commit_timestamp, _change_type, country, product_name, price, profit, quantity"
 

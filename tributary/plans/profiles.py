@@ -184,7 +184,7 @@ def info_age_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+# DuckDB SQL stating each job's result over the raw tables (registered as views); tests compare.
 
 SCORES_ARRAY_FUNCTIONS_SQL = """
 SELECT id, CAST(len(scores) AS INT),

@@ -409,7 +409,7 @@ def statement_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB, over the raw tables registered as views) used by the tests.
+# DuckDB SQL stating each job's result over the raw tables (registered as views); tests compare.
 
 _AMOUNT_SQL = (
     "CASE WHEN regexp_full_match(replace(trim(amount, ' '), ',', ''), '-?[0-9]+(\\.[0-9]{1,2})?') "
