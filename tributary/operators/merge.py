@@ -200,26 +200,42 @@ def collapse_by_key(
     )
 
 
-def refresh_from_changes(
-    table: DataFrame,
+def changed_rows(
     changes: DataFrame,
     keys: list[str],
     transform,
-) -> DataFrame:
-    """Bring a keyed table up to date from a change feed alone.
-
-    ``transform`` maps a DataFrame of source-shaped rows to the table's columns, row by row,
-    keeping the keys. Touched keys are removed from the table and their surviving last rows
-    added back, so a delete never inserts and a renamed key appears only under its new name.
-    Raises ``DuplicateKeyError`` (before anything is written) if a key would hold two rows.
+    current_rows,
+) -> tuple[DataFrame, DataFrame]:
+    """Keys touched by a change feed and the rows they hold afterwards.
+
+    ``current_rows(touched)`` returns stored rows that may carry the touched keys (the whole
+    table, or only the buckets of those keys). ``transform`` maps source-shaped rows to the
+    table's columns, row by row, keeping the keys. Raises ``DuplicateKeyError`` if a key would
+    hold two rows, before anything is written.
     """
     touched, _ = bounded(changes.select(*keys).distinct())
-    per_key = collapse_by_key(changes, keys, table.select(*keys), touched).checkpoint(eager=True)
+    stored_keys = current_rows(touched).select(*keys)
+    per_key = collapse_by_key(changes, keys, stored_keys, touched).checkpoint(eager=True)
     bad = per_key.where(F.col("_bad")).limit(1).collect()
     if bad:
         shown = ", ".join(f"{k}={bad[0][k]!r}" for k in keys)
         raise DuplicateKeyError(f"change feed leaves a key not unique ({shown})")
     survivors = transform(per_key.where(F.col("_present")).drop("_present", "_bad"))
+    return touched, survivors
+
+
+def refresh_from_changes(
+    table: DataFrame,
+    changes: DataFrame,
+    keys: list[str],
+    transform,
+) -> DataFrame:
+    """Bring a keyed table up to date from a change feed alone.
+
+    Touched keys are removed from the table and their surviving last rows added back, so a
+    delete never inserts and a renamed key appears only under its new name.
+    """
+    touched, survivors = changed_rows(changes, keys, transform, lambda _: table)
     kept = table.join(touched, keys, "left_anti")
     return kept.unionByName(survivors.select(*table.columns))
 

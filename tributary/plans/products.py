@@ -30,8 +30,8 @@ from tributary.operators.merge import (
     keyed_upsert,
     latest_per_key,
     literal_merge_history,
+    changed_rows,
     merge_into,
-    refresh_from_changes,
 )
 from tributary.sources import catalog
 from tributary.sources.snapshots import SnapshotTable
@@ -42,6 +42,9 @@ KEY = ["country", "product_name"]
 GOLD_COLUMNS = ["country", "product_name", "price", "net_profit"]
 # Feed readers and merges start at this change version.
 START_VERSION = 7
+# Gold is bucketed by key so a refresh rewrites only the buckets its changes touch; raise the
+# count with the table (about one bucket per gigabyte of gold).
+GOLD_BUCKETS = 64
 # The row inserted, the update applied and the delete run by the change-capture demo.
 NEW_PRODUCT = ("France", "product4", 34, 56, 7653)
 
@@ -95,10 +98,16 @@ def country_totals(silver: DataFrame) -> DataFrame:
     )
 
 
+def gold_table(spark: SparkSession, root: str, buckets: int = GOLD_BUCKETS) -> SnapshotTable:
+    """The gold table at ``root``, bucketed by the product key."""
+    return SnapshotTable(spark, root, keys=KEY, buckets=buckets)
+
+
 def refresh_gold(gold: SnapshotTable, changes: DataFrame) -> DataFrame:
     """Apply the change versions gold has not seen yet; record the last one applied.
 
-    Re-running with the same feed reads no new version and leaves gold as it is.
+    Only the rows of touched keys are read and rewritten (their buckets, when gold is
+    bucketed). Re-running with the same feed reads no new version and leaves gold as it is.
     """
     done = gold.applied_version
     pending = changes if done is None else changes.where(F.col(VERSION) > F.lit(done))
@@ -106,8 +115,8 @@ def refresh_gold(gold: SnapshotTable, changes: DataFrame) -> DataFrame:
     if last is None:
         return gold.current()
     feed = pending.select(*KEY, VERSION, CHANGE_TYPE, "price", "profit", "quantity")
-    refreshed = refresh_from_changes(gold.current(), feed, KEY, gold_transform)
-    return gold.write(refreshed, last)
+    touched, survivors = changed_rows(feed, KEY, gold_transform, gold.rows_for_keys)
+    return gold.replace_keys(touched, survivors.select(*GOLD_COLUMNS), last)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -214,7 +223,7 @@ def cdc_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load gold from the baseline, then refresh it from the whole change feed."""
-    gold = SnapshotTable(spark, f"{work_dir(spark, 'gold_refresh')}/gold")
+    gold = gold_table(spark, f"{work_dir(spark, 'gold_refresh')}/gold")
     gold.write(gold_transform(_base(spark, tables_dir)), applied_version=0)
     return refresh_gold(gold, _changes(spark, tables_dir))
 
@@ -348,7 +357,9 @@ def employee_bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataF
     return register_table(spark, f"`{db}`.emp_silver", f"{root}/silver")
 
 
-def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str) -> DataFrame:
+def gold_stream_refresh(
+    spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str, buckets: int = GOLD_BUCKETS
+) -> DataFrame:
     """Keep gold current by applying each micro-batch of the change feed as it lands.
 
     Gold must already hold a snapshot (the baseline load). Versions at or below the last one
@@ -356,7 +367,7 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
     """
     from tributary.streaming.change_stream import run_change_stream
 
-    gold = SnapshotTable(spark, gold_root)
+    gold = gold_table(spark, gold_root, buckets)
     schema = (
         f"{VERSION} bigint, _commit_timestamp timestamp_ntz, {CHANGE_TYPE} string, "
         "country string, product_name string, price bigint, profit bigint, quantity bigint"
