@@ -34,7 +34,7 @@ from tributary.operators.merge import (
     merge_into,
 )
 from tributary.sources import catalog
-from tributary.sources.snapshots import SnapshotTable
+from tributary.sources.snapshots import SnapshotTable, buckets_for_rows
 from tributary.tables import fresh_database, load_table, register_table, work_dir
 
 PRODUCT_COLUMNS = ["country", "product_name", "price", "profit", "quantity"]
@@ -42,9 +42,6 @@ KEY = ["country", "product_name"]
 GOLD_COLUMNS = ["country", "product_name", "price", "net_profit"]
 # Feed readers and merges start at this change version.
 START_VERSION = 7
-# Gold is bucketed by key so a refresh rewrites only the buckets its changes touch; raise the
-# count with the table (about one bucket per gigabyte of gold).
-GOLD_BUCKETS = 64
 # The row inserted, the update applied and the delete run by the change-capture demo.
 NEW_PRODUCT = ("France", "product4", 34, 56, 7653)
 
@@ -98,9 +95,11 @@ def country_totals(silver: DataFrame) -> DataFrame:
     )
 
 
-def gold_table(spark: SparkSession, root: str, buckets: int = GOLD_BUCKETS) -> SnapshotTable:
-    """The gold table at ``root``, bucketed by the product key."""
-    return SnapshotTable(spark, root, keys=KEY, buckets=buckets)
+def gold_table(spark: SparkSession, root: str, rows: int = 0) -> SnapshotTable:
+    """The gold table at ``root``, bucketed by the product key so a refresh rewrites only the
+    buckets its changes touch. A new table is sized for ``rows`` rows; an existing one keeps
+    its stored layout."""
+    return SnapshotTable(spark, root, keys=KEY, buckets=buckets_for_rows(rows))
 
 
 def refresh_gold(gold: SnapshotTable, changes: DataFrame) -> DataFrame:
@@ -223,8 +222,9 @@ def cdc_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load gold from the baseline, then refresh it from the whole change feed."""
-    gold = gold_table(spark, f"{work_dir(spark, 'gold_refresh')}/gold")
-    gold.write(gold_transform(_base(spark, tables_dir)), applied_version=0)
+    base = _base(spark, tables_dir)
+    gold = gold_table(spark, f"{work_dir(spark, 'gold_refresh')}/gold", rows=base.count())
+    gold.write(gold_transform(base), applied_version=0)
     return refresh_gold(gold, _changes(spark, tables_dir))
 
 
@@ -357,9 +357,7 @@ def employee_bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataF
     return register_table(spark, f"`{db}`.emp_silver", f"{root}/silver")
 
 
-def gold_stream_refresh(
-    spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str, buckets: int = GOLD_BUCKETS
-) -> DataFrame:
+def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str) -> DataFrame:
     """Keep gold current by applying each micro-batch of the change feed as it lands.
 
     Gold must already hold a snapshot (the baseline load). Versions at or below the last one
@@ -367,7 +365,7 @@ def gold_stream_refresh(
     """
     from tributary.streaming.change_stream import run_change_stream
 
-    gold = gold_table(spark, gold_root, buckets)
+    gold = gold_table(spark, gold_root)
     schema = (
         f"{VERSION} bigint, _commit_timestamp timestamp_ntz, {CHANGE_TYPE} string, "
         "country string, product_name string, price bigint, profit bigint, quantity bigint"
