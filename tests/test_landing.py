@@ -166,3 +166,18 @@ def test_odd_files(spark, scratch):
     assert got[2]["x.y"] is None and got[2]["file_name"] == "c+d.csv"
     inv = {r["file_name"]: r for r in landing_inventory(spark, folder).collect()}
     assert set(inv) == {"a b.csv", "c+d.csv"} and inv["a b.csv"]["n_lines"] == 2
+
+
+def test_fixed_layout_stream_appends_each_file_once(spark, scratch):
+    from tributary.streaming.fixed_layout import stream_csv_to_table
+
+    folder = f"{scratch}/fixed"
+    land(folder, [("a.csv", "Emp_id,Dept,Months\n1,Sales,4\n2,Ops,x\n")])
+    args = (spark, folder, "Emp_id bigint, Dept string, Months int", f"{scratch}/tbl", f"{scratch}/chk")
+    assert stream_csv_to_table(*args).count() == 2
+    land(folder, [("b.csv", "Emp_id,Dept,Months\n3,Legal,20\n")], start=2)
+    stream_csv_to_table(*args)
+    table = stream_csv_to_table(*args)  # nothing new: nothing appended
+    assert table.count() == 3
+    got = {r["Emp_id"]: r for r in table.collect()}
+    assert sorted(got) == [1, 2, 3] and got[2]["Months"] is None and got[3]["Dept"] == "Legal"
