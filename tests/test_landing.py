@@ -181,3 +181,24 @@ def test_fixed_layout_stream_appends_each_file_once(spark, scratch):
     assert table.count() == 3
     got = {r["Emp_id"]: r for r in table.collect()}
     assert sorted(got) == [1, 2, 3] and got[2]["Months"] is None and got[3]["Dept"] == "Legal"
+
+
+def test_large_file_split_across_tasks(spark, scratch):
+    # Made-up large file with a reordered header, read in many small splits.
+    body = "Months,Emp_id,Dept\n" + "".join(f"{i % 40},{i},D{i % 7}\n" for i in range(1, 3001))
+    land(f"{scratch}/landing", [("big.csv", body), ("small.csv", "Emp_id,Months\n9001,3\n")])
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        ingest = job(spark, scratch, "addNewColumns")
+        ingest.run()
+        rows = ingest.table().collect()
+        inv = {r["file_name"]: r for r in landing_inventory(spark, f"{scratch}/landing").collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    big = sorted((r["line_no"], r["Emp_id"], r["Months"], r["Dept"]) for r in rows if r["file_name"] == "big.csv")
+    assert len(big) == 3000
+    assert all(line == i + 1 and emp == i and months == i % 40 and dept == f"D{i % 7}"
+               for line, emp, months, dept in big for i in [line - 1])
+    assert inv["big.csv"]["n_lines"] == 3001 and inv["big.csv"]["header"] == "Months,Emp_id,Dept"
+    assert inv["big.csv"]["size_bytes"] == len(body)

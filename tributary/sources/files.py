@@ -96,29 +96,34 @@ def landing_inventory(
     """
     from tributary.streaming.landing import relative_name
 
-    text = F.col("value")
-    files = (
+    # Lines as the text source splits them: one large file is counted by many tasks. Within a
+    # split rows keep their order, so the first line is the one with the smallest
+    # (split start, row id); one aggregation pass fixes both.
+    lines = (
         spark.read.format("text")
-        .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
         .load(folder)
         .select(
-            relative_name(F.col("_metadata.file_path"), folder).alias("file_name"),
+            F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
-            F.col("_metadata.file_size").alias("size_bytes"),
-            text,
+            F.col("_metadata.file_size").alias("file_size"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            "value",
+            F.monotonically_increasing_id().alias("_id"),
         )
     )
-    n_lines = F.when(F.length(text) == 0, F.lit(0)).otherwise(
-        F.size(F.split(text, "\n", -1)) - F.when(text.endswith("\n"), 1).otherwise(0)
-    )
-    out = files.select(
-        "file_name",
+    out = lines.groupBy("path").agg(
+        F.max("modified_at").alias("modified_at"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.max("file_size").cast("bigint").alias("size_bytes"),
+        F.min_by("value", F.struct("block_start", "_id")).alias("header"),
+    ).select(
+        relative_name(F.col("path"), folder).alias("file_name"),
         "modified_at",
-        n_lines.cast("bigint").alias("n_lines"),
-        F.col("size_bytes").cast("bigint").alias("size_bytes"),
-        F.when(F.length(text) > 0, F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "")).alias("header"),
+        "n_lines",
+        "size_bytes",
+        F.regexp_replace("header", "\r$", "").alias("header"),
     )
     if arrivals is not None:
         out = out.join(arrivals.select("file_name", "landed_at").distinct(), "file_name", "left")

@@ -1,11 +1,12 @@
 """Incremental ingestion of CSV files landing in a folder, with schema inference and drift.
 
 Spark's CSV reader binds columns by position, so a file whose header reorders, drops or adds
-columns would be misread without an error. This stream therefore reads each new file whole
-(``text`` source, ``wholetext``), takes its first line as the header, parses the other lines
-with ``from_csv`` into positional text fields, and binds fields to columns **by header name,
-case-insensitively**. The bindings are planned on the driver from the batch's distinct headers
-(one short line per file), so the per-row work is a single projection of ``CASE`` expressions.
+columns would be misread without an error. This stream therefore reads new files as lines
+(``text`` source, split like any file scan, so one huge file is spread over many tasks), numbers
+each file's lines, takes line 1 as the file's header, parses the other lines with ``from_csv``
+into positional text fields, and binds fields to columns **by header name, case-insensitively**.
+The bindings are planned on the driver from the batch's distinct headers (one short line per
+file), so the per-row work is a single projection of ``CASE`` expressions.
 
 * The file source's checkpoint records which files were processed: a restart ingests no file
   twice and a run with no new file adds nothing. ``availableNow`` processes the backlog and stops.
@@ -28,11 +29,12 @@ import re
 from dataclasses import dataclass
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.functions.parsing import ISO_DATE_PATTERN, parse_integer_text
+from tributary.operators.joins import bounded
 from tributary.streaming.schema_store import SchemaStore
 
 MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
@@ -83,10 +85,9 @@ def convert(raw: Column, dtype: str) -> Column:
 
 
 def read_landing_stream(spark: SparkSession, source_dir: str, options: IngestOptions) -> DataFrame:
-    """New files of the landing folder as a stream: one row per file with its whole text."""
+    """Lines of new files in the landing folder as a stream, with their file and split."""
     return (
         spark.readStream.format("text")
-        .option("wholetext", True)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", options.file_glob)
         .option("maxFilesPerTrigger", options.max_files_per_trigger)
@@ -94,6 +95,7 @@ def read_landing_stream(spark: SparkSession, source_dir: str, options: IngestOpt
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),
+            F.col("_metadata.file_block_start").alias("block_start"),
             "value",
         )
     )
@@ -109,20 +111,40 @@ def relative_name(path: Column, source_dir: str) -> Column:
     return F.substring(decoded, F.locate(marker, decoded) + F.lit(len(marker)), F.lit(1 << 30))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """Lines of each file with 1-based numbers; the header travels on every line."""
-    text = F.col("value")
-    return files.select(
-        "file_name",
-        "landed_at",
-        F.regexp_replace(F.substring_index(text, "\n", 1), "\r$", "").alias("header"),
-        F.posexplode(F.split(text, "\n", -1)).alias("_idx", "line"),
-    ).select(
-        "file_name",
-        "landed_at",
-        "header",
-        (F.col("_idx") + 1).cast("int").alias("line_no"),
-        F.regexp_replace("line", "\r$", "").alias("line"),
+def number_lines(raw: DataFrame) -> DataFrame:
+    """Give every line its 1-based number in its file and attach the file's header (line 1).
+
+    ``raw`` holds lines as the text source reads them: ``path``, ``block_start`` (the file split)
+    and ``value``. A split lies inside one partition and keeps its order there, so a line's
+    place in its split is its ``monotonically_increasing_id`` minus the split's first id, and
+    the lines of earlier splits of the same file give the offset. The ids are fixed by a
+    checkpoint to the shared folder; the per-split table has one row per file split.
+    """
+    lines = raw.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    splits = lines.groupBy("path", "block_start").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.min("_id").alias("_first"),
+        F.min_by("value", "_id").alias("_first_line"),
+    )
+    per_file = Window.partitionBy("path")
+    splits = splits.select(
+        "path",
+        "block_start",
+        "_first",
+        F.coalesce(
+            F.sum("_n").over(per_file.orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("_offset"),
+        F.first(F.when(F.col("block_start") == 0, F.col("_first_line")), ignorenulls=True)
+        .over(per_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        .alias("header"),
+    )
+    splits, _ = bounded(splits)
+    return lines.join(splits, ["path", "block_start"]).select(
+        *[c for c in raw.columns if c not in ("block_start", "value")],
+        F.regexp_replace("header", "\r$", "").alias("header"),
+        (F.col("_offset") + F.col("_id") - F.col("_first") + 1).cast("int").alias("line_no"),
+        F.regexp_replace("value", "\r$", "").alias("line"),
     )
 
 
@@ -209,17 +231,21 @@ class LandingIngest:
         """Parsed rows of the batch's files in arrival order, the files in that order, under
         ``failOnNewColumns`` the error to raise once the earlier files are written, and the
         cached lines (to release after the rows are written)."""
-        files = batch.select(
+        numbered = number_lines(batch)
+        lines = numbered.select(
             relative_name(F.col("path"), self.source_dir).alias("file_name"),
             F.col("modified_at").alias("landed_at"),
-            "value",
+            "header",
+            "line_no",
+            "line",
         )
         if self.arrivals is not None:
             log = self.arrivals.select("file_name", F.col("landed_at").alias("_arrived"))
-            files = files.join(log, "file_name", "left").select(
-                "file_name", F.coalesce("_arrived", "landed_at").alias("landed_at"), "value"
+            lines = lines.join(log, "file_name", "left").select(
+                "file_name", F.coalesce("_arrived", "landed_at").alias("landed_at"), "header",
+                "line_no", "line",
             )
-        lines = file_lines(files).persist()
+        lines = lines.persist()
         heads = lines.where(F.col("line_no") == 1).select("file_name", "landed_at", "header").collect()
         # An empty file has no header and no rows; it neither sets nor widens the schema.
         heads = [r for r in heads if parse_header(r["header"] or "")]
