@@ -217,3 +217,11 @@ def test_version_diff_equals_state_difference(spark):
         diff = version_diff(feed, COLS, lo, hi).collect()
         assert Counter({tuple(r[1:6]): r["copies"] for r in diff if r["change"] == "added"}) == added
         assert Counter({tuple(r[1:6]): r["copies"] for r in diff if r["change"] == "removed"}) == removed
+
+
+def test_expand_copies_splits_hot_rows(spark):
+    from tributary.operators.changes import expand_copies
+
+    counted = spark.createDataFrame([("hot", 23), ("cold", 2), ("one", 1)], "k string, n bigint")
+    got = Counter(r["k"] for r in expand_copies(counted, "n", chunk=5).collect())
+    assert got == Counter({"hot": 23, "cold": 2, "one": 1})

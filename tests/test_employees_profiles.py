@@ -153,3 +153,15 @@ def test_join_and_salary_totals(spark):
     assert len(j) == 5 and {r["emp_id"] for r in j} == {1002, 1003, 1004}
     t = [(r["rank"], r["dept"], r["n_employees"], r["total_salary"]) for r in E.dept_salary_totals(emp, prof).orderBy("rank").collect()]
     assert t == [(1, "Marketing", 1, 100), (2, "Sales", 1, 100), (3, "Facilities", 2, 50)]
+
+
+def test_global_position_spreads_equal_keys(spark):
+    # A third of the rows share one key; they must not all land in one range partition.
+    hot = spark.range(0, 3000).select(F.lit(7).alias("k"), F.col("id"))
+    rest = spark.range(3000, 9000).select((F.col("id") % 500).alias("k"), F.col("id"))
+    df = hot.unionByName(rest)
+    pos = with_global_position(df, [F.col("k")], "pos", num_partitions=6)
+    sizes = pos.groupBy(F.spark_partition_id()).count().collect()
+    assert max(r["count"] for r in sizes) < 3000
+    ordered = [r["k"] for r in pos.orderBy("pos").collect()]
+    assert ordered == sorted(ordered) and pos.count() == 9000

@@ -84,12 +84,38 @@ def replay(
         F.col("_slack") < 0,
         F.raise_error(F.lit("change feed removes a row that is not in the table")),
     ).otherwise(F.col("_final"))
-    return (
-        per_row.withColumn("_n", copies.cast("int"))
-        .where(F.col("_n") > 0)
-        .select(*columns, F.explode(F.array_repeat(F.lit(0), F.col("_n"))).alias("_copy"))
-        .drop("_copy")
+    counted = per_row.withColumn("_n", copies).where(F.col("_n") > 0).select(*columns, "_n")
+    return expand_copies(counted, "_n").select(*columns)
+
+
+# Rows with more copies than this are cut into chunks of this size before expanding.
+EXPAND_CHUNK = 100_000
+
+
+def expand_copies(counted: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
+    """One output row per copy of each row, ``count_col`` copies each.
+
+    A row repeated a huge number of times must not be expanded by one task: such rows are first
+    cut into chunks, which a round-robin repartition spreads over all tasks, and each chunk is
+    expanded where it lands. The common rows expand in place, without a shuffle.
+    """
+    n = F.col(count_col)
+    keep = [c for c in counted.columns if c != count_col]
+    common = counted.where(n <= chunk).select(
+        *keep, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy")
+    )
+    hot = (
+        counted.where(n > chunk)
+        .select(*keep, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_chunk"))
+        .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .select(
+            *keep,
+            F.explode(
+                F.array_repeat(F.lit(0), F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).cast("int"))
+            ).alias("_copy"),
+        )
     )
+    return common.unionByName(hot).drop("_copy")
 
 
 def version_diff(

@@ -24,10 +24,15 @@ def with_global_position(
     (partition counts and numbering) see identical partitions even if an executor is lost.
     """
     n = num_partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    # A unique last sort key splits a run of equal keys (copies are interchangeable) across
+    # range partitions, so a value shared by a third of all rows does not land in one task.
+    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    full_order = [*order, F.col("_tie")]
     sorted_rows = (
-        df.repartitionByRange(int(n), *order)
-        .sortWithinPartitions(*order)
+        tied.repartitionByRange(int(n), *full_order)
+        .sortWithinPartitions(*full_order)
         .withColumn("_mid", F.monotonically_increasing_id())
+        .drop("_tie")
         .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_mid"), _INDEX_BITS)
