@@ -12,29 +12,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
-def read_csv_text(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+def read_csv_text(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
     """CSV with a header: columns named from it, every value kept as text.
 
-    An empty field reads as NULL; outer spaces are kept.
+    An empty field reads as NULL; outer spaces are kept. ``multiline`` allows quoted values
+    holding line breaks, at the price of reading each file in a single task, so it is off
+    unless the files need it.
     """
     return (
         spark.read.option("header", True)
         .option("sep", sep)
-        .option("multiLine", True)
+        .option("multiLine", multiline)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
 
-def read_csv_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """CSV with a header and column types inferred from all values (one extra pass).
+def read_csv_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
+    """CSV with a header and column types inferred from the values (one extra pass).
 
-    Integers that overflow 32 bits infer as bigint and ``yyyy-MM-dd`` text as date.
+    Integers that overflow 32 bits infer as bigint and ``yyyy-MM-dd`` text as date. The
+    inference pass reads every value unless ``sampling_ratio`` is below 1.
     """
     return (
         spark.read.option("header", True)
         .option("inferSchema", True)
+        .option("samplingRatio", sampling_ratio)
         .option("preferDate", True)
         .option("dateFormat", "yyyy-MM-dd")
         .csv(path)
