@@ -27,14 +27,18 @@ def parse_amount(c: Column | str, precision: int = 18, scale: int = 2) -> Column
     Outer spaces and thousands commas are removed; anything that is not a plain decimal
     with at most two places (NULL, blank, ``PENDING``) becomes NULL.
     """
-    text = F.regexp_replace(F.trim(_col(c)), ",", "")
+    text = F.replace(F.trim(_col(c)), F.lit(","), F.lit(""))
     return F.when(text.rlike(AMOUNT_PATTERN), text.try_cast(f"decimal({precision},{scale})"))
 
 
 def parse_iso_date(c: Column | str) -> Column:
-    """Date text to a date: trimmed, exactly yyyy-MM-dd and a real calendar day, else NULL."""
+    """Date text to a date: trimmed, exactly yyyy-MM-dd and a real calendar day, else NULL.
+
+    Once the pattern holds, a plain date cast reads the day (no pattern formatter needed);
+    the ``try_`` form turns impossible days such as 2023-02-30 into NULL.
+    """
     text = F.trim(_col(c))
-    return F.when(text.rlike(ISO_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
 def parse_integer_text(c: Column | str, type_name: str = "bigint") -> Column:

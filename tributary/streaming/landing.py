@@ -80,7 +80,7 @@ def convert(raw: Column, dtype: str) -> Column:
     if dtype in INTEGER_TYPES:
         return parse_integer_text(raw, dtype)
     if dtype == "date":
-        return F.when(raw.rlike(ISO_DATE_PATTERN), F.try_to_date(raw, "yyyy-MM-dd"))
+        return F.when(raw.rlike(ISO_DATE_PATTERN), raw.try_cast("date"))
     return raw.try_cast(dtype)
 
 
