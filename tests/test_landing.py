@@ -153,7 +153,7 @@ def test_upsert_keeps_latest_line(spark, scratch):
 def test_odd_files(spark, scratch):
     # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
     # Windows line ends and an empty file.
-    folder = f"{scratch}/land ing"
+    folder = f"{scratch}/land ing [1]"
     land(folder, [
         ("a b.csv", "﻿Emp_id,x.y\r\n1,one\r\n"),
         ("c+d.csv", "x.y,Emp_id\n,2\n"),

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.tables import literal_path
+
 
 def read_csv_text(spark: SparkSession, path: str, sep: str = ",", multiline: bool = False) -> DataFrame:
     """CSV with a header: columns named from it, every value kept as text.
@@ -107,7 +109,7 @@ def landing_inventory(
         spark.read.format("text")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", pattern)
-        .load(folder)
+        .load(literal_path(folder))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),

@@ -36,6 +36,7 @@ from pyspark.sql.types import StructType
 from tributary.functions.parsing import ISO_DATE_PATTERN, parse_integer_text
 from tributary.operators.joins import bounded
 from tributary.streaming.schema_store import SchemaStore
+from tributary.tables import literal_path
 
 MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -91,7 +92,7 @@ def read_landing_stream(spark: SparkSession, source_dir: str, options: IngestOpt
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", options.file_glob)
         .option("maxFilesPerTrigger", options.max_files_per_trigger)
-        .load(source_dir)
+        .load(literal_path(source_dir))
         .select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("modified_at"),

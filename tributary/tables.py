@@ -53,3 +53,11 @@ def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
+
+
+def literal_path(path: str) -> str:
+    """``path`` with glob characters escaped, for folders whose names are not patterns."""
+    out = path.replace("\\", "\\\\")
+    for ch in "*?[]{}":
+        out = out.replace(ch, "\\" + ch)
+    return out
