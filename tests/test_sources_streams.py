@@ -128,3 +128,11 @@ def test_gold_stream_refresh_equals_batch_refresh(spark, scratch):
     assert {r["country"]: r["net_profit"] for r in got.collect()} == {"USA": 200000, "India": 225000, "France": 428568}
     again = PR.gold_stream_refresh(spark, f"{scratch}/feed", f"{scratch}/gold", f"{scratch}/cp")
     assert bag(again) == bag(got)
+
+
+def test_command_line_runner(spark, sf001, scratch):
+    from tributary.__main__ import jobs, main
+
+    assert {"statement_monthly_summary", "gold_refresh", "employee_clean"} <= set(jobs())
+    assert main(["statement_balance", sf001, f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == 1
