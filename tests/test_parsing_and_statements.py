@@ -7,7 +7,14 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from tributary.functions.parsing import decode_sex, parse_amount, parse_integer_text, parse_iso_date, seniority
+from tributary.functions.parsing import (
+    decode_sex,
+    parse_amount,
+    parse_date,
+    parse_integer_text,
+    parse_iso_date,
+    seniority,
+)
 from tributary.operators.dedup import duplicate_summary
 from tributary.plans import statements
 
@@ -188,3 +195,9 @@ def test_month_close_carries_balances(spark):
     assert (got[(7, 1)]["opening_balance"], got[(7, 1)]["closing_balance"]) == (Decimal("0.00"), Decimal("70.00"))
     assert (got[(7, 3)]["opening_balance"], got[(7, 3)]["closing_balance"]) == (Decimal("70.00"), Decimal("75.00"))
     assert got[(8, 3)]["closing_balance"] == Decimal("-1.00") and got[(8, 3)]["credit"] == Decimal("-1.00")
+
+
+def test_patterned_dates(spark):
+    df = spark.createDataFrame([("31/12/2022",), ("30/02/2023",), ("2022-12-31",), (None,)], "d string")
+    got = [r["v"] for r in df.select(parse_date("d", "dd/MM/yyyy").alias("v")).collect()]
+    assert got == [dt.date(2022, 12, 31), None, None, None]

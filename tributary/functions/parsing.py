@@ -41,6 +41,12 @@ def parse_iso_date(c: Column | str) -> Column:
     return F.when(text.rlike(ISO_DATE_PATTERN), text.try_cast("date"))
 
 
+def parse_date(c: Column | str, pattern: str) -> Column:
+    """Date text in another layout (for example ``dd/MM/yyyy``) to a date; NULL if it does not
+    match the pattern or names no real day."""
+    return F.try_to_date(F.trim(_col(c)), pattern)
+
+
 def parse_integer_text(c: Column | str, type_name: str = "bigint") -> Column:
     """Integer text (optional minus, digits) to ``type_name``; other text or overflow is NULL."""
     text = _col(c)

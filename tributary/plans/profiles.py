@@ -64,9 +64,7 @@ def skills_tags_union(profiles: DataFrame) -> DataFrame:
     skills = F.coalesce(
         F.filter(items, lambda x: x != F.lit("")), F.array().cast("array<string>")
     )
-    return profiles.select(
-        "id", F.array_distinct(F.concat(skills, payload_tags(F.col("payload")))).alias("all_skills")
-    )
+    return profiles.select("id", F.array_union(skills, payload_tags(F.col("payload"))).alias("all_skills"))
 
 
 def profile_name_fields(profiles: DataFrame) -> DataFrame:
