@@ -95,27 +95,19 @@ EXPAND_CHUNK = 100_000
 def expand_copies(counted: DataFrame, count_col: str, chunk: int = EXPAND_CHUNK) -> DataFrame:
     """One output row per copy of each row, ``count_col`` copies each.
 
-    A row repeated a huge number of times must not be expanded by one task: such rows are first
-    cut into chunks, which a round-robin repartition spreads over all tasks, and each chunk is
-    expanded where it lands. The common rows expand in place, without a shuffle.
+    A row repeated a huge number of times must not be expanded by one task: every row is cut
+    into chunks of at most ``chunk`` copies (one chunk for almost every row), the chunks are
+    spread round-robin over the tasks, and each chunk expands where it lands. This costs one
+    exchange of the distinct rows and bounds both array sizes and per-task output.
     """
     n = F.col(count_col)
     keep = [c for c in counted.columns if c != count_col]
-    common = counted.where(n <= chunk).select(
-        *keep, F.explode(F.array_repeat(F.lit(0), n.cast("int"))).alias("_copy")
+    chunks = counted.select(
+        *keep, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_chunk")
     )
-    hot = (
-        counted.where(n > chunk)
-        .select(*keep, n.alias("_n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / chunk))).alias("_chunk"))
-        .repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        .select(
-            *keep,
-            F.explode(
-                F.array_repeat(F.lit(0), F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).cast("int"))
-            ).alias("_copy"),
-        )
-    )
-    return common.unionByName(hot).drop("_copy")
+    spread = chunks.repartition(int(counted.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = F.least(F.lit(chunk), F.col("_n") - F.col("_chunk") * chunk).cast("int")
+    return spread.select(*keep, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop("_copy")
 
 
 def version_diff(
