@@ -6,7 +6,6 @@ import json
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tributary.sources.files import landing_inventory, read_csv_declared
 from tributary.streaming.landing import IngestOptions, LandingIngest, SchemaEvolutionError

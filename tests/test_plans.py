@@ -3,7 +3,6 @@ no shuffle of the target in a refresh, and no Python evaluation outside the UDF
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
 
 from tributary.operators.changes import TrackedTable, capture_insert
 from tributary.operators.merge import refresh_from_changes
