@@ -32,6 +32,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from tributary.functions.parsing import ISO_DATE_PATTERN, parse_integer_text
 from tributary.operators.joins import bounded
@@ -112,16 +113,26 @@ def relative_name(path: Column, source_dir: str) -> Column:
     return F.substring(decoded, F.locate(marker, decoded) + F.lit(len(marker)), F.lit(1 << 30))
 
 
+def with_line_ids(scan: DataFrame) -> DataFrame:
+    """Tag each line of a plain file scan with ``monotonically_increasing_id``.
+
+    A scan of a fixed file list has the same partitions and row order every time it is
+    computed, so the ids are reproducible: callers cache the tagged lines for speed, and a
+    cached partition lost with its executor is recomputed with the same ids.
+    """
+    return scan.withColumn("_id", F.monotonically_increasing_id())
+
+
 def number_lines(raw: DataFrame) -> DataFrame:
     """Give every line its 1-based number in its file and attach the file's header (line 1).
 
-    ``raw`` holds lines as the text source reads them: ``path``, ``block_start`` (the file split)
-    and ``value``. A split lies inside one partition and keeps its order there, so a line's
-    place in its split is its ``monotonically_increasing_id`` minus the split's first id, and
-    the lines of earlier splits of the same file give the offset. The ids are fixed by a
-    checkpoint to the shared folder; the per-split table has one row per file split.
+    ``raw`` holds lines as the text source reads them: ``path``, ``block_start`` (the file split),
+    ``value`` and ``_id`` from ``with_line_ids``. A split lies inside one partition and keeps its
+    order there, so a line's place in its split is its id minus the split's first id, and the
+    lines of earlier splits of the same file give the offset. The per-split table has one row per
+    file split.
     """
-    lines = raw.withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    lines = raw
     splits = lines.groupBy("path", "block_start").agg(
         F.count(F.lit(1)).alias("_n"),
         F.min("_id").alias("_first"),
@@ -231,8 +242,9 @@ class LandingIngest:
     def parse_batch(self, batch: DataFrame):
         """Parsed rows of the batch's files in arrival order, the files in that order, under
         ``failOnNewColumns`` the error to raise once the earlier files are written, and the
-        cached lines (to release after the rows are written)."""
-        numbered = number_lines(batch)
+        cached frames (to release after the rows are written)."""
+        tagged = with_line_ids(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        numbered = number_lines(tagged)
         lines = numbered.select(
             relative_name(F.col("path"), self.source_dir).alias("file_name"),
             F.col("modified_at").alias("landed_at"),
@@ -246,14 +258,16 @@ class LandingIngest:
                 "file_name", F.coalesce("_arrived", "landed_at").alias("landed_at"), "header",
                 "line_no", "line",
             )
-        lines = lines.persist()
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        cached = [lines, tagged]
         heads = lines.where(F.col("line_no") == 1).select("file_name", "landed_at", "header").collect()
         # An empty file has no header and no rows; it neither sets nor widens the schema.
         heads = [r for r in heads if parse_header(r["header"] or "")]
         ordered = sorted(heads, key=lambda r: (r["landed_at"], r["file_name"]))
         if not ordered:
-            lines.unpersist()
-            return None, [], None, None
+            for df in cached:
+                df.unpersist()
+            return None, [], None, []
         version, columns = self._resolve_schema(lines, ordered)
         opts = self.options
         error = None
@@ -282,7 +296,7 @@ class LandingIngest:
                     keep = ordered[:pos]
                     break
         rows = self._bind(lines, keep, columns) if keep else None
-        return rows, ordered, error, lines
+        return rows, ordered, error, cached
 
     def _bind(self, lines: DataFrame, files: list, columns: list[tuple[str, str]]) -> DataFrame:
         opts = self.options
@@ -342,13 +356,13 @@ class LandingIngest:
         )
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, _, error, lines = self.parse_batch(batch)
+        rows, _, error, cached = self.parse_batch(batch)
         try:
             if rows is not None:
                 self.sink(rows, batch_id)
         finally:
-            if lines is not None:
-                lines.unpersist()
+            for df in cached:
+                df.unpersist()
         if error is not None:
             raise error
 
