@@ -68,3 +68,8 @@ def test_pivot_values_are_given(spark):
     # With the values given, the pivot's columns exist even for labels no row carries.
     emp = spark.createDataFrame([("Ops", "M")], "dept string, gender string")
     assert E.gender_pivot(emp).columns == ["dept", "Female", "Male", "unknown"]
+
+
+def test_feed_reads_push_the_version_bound(spark, sf001):
+    text = plan(PR.cdc_read_changes_job(spark, sf001))
+    assert "GreaterThanOrEqual(_commit_version,7)" in text
