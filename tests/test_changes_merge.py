@@ -225,3 +225,15 @@ def test_expand_copies_splits_hot_rows(spark):
     counted = spark.createDataFrame([("hot", 23), ("cold", 2), ("one", 1)], "k string, n bigint")
     got = Counter(r["k"] for r in expand_copies(counted, "n", chunk=5).collect())
     assert got == Counter({"hot": 23, "cold": 2, "one": 1})
+
+
+def test_empty_feed_changes_nothing(spark, scratch):
+    empty = spark.createDataFrame([], FEED)
+    assert bag(replay(seed(spark), empty, COLS)) == bag(seed(spark))
+    gold = PR.gold_transform(seed(spark))
+    assert bag(literal(gold, empty.drop("profit"))) == bag(gold)
+    assert version_diff(empty, COLS, 0).count() == 0
+    table = SnapshotTable(spark, f"{scratch}/gold", keys=PR.KEY, buckets=2)
+    table.write(gold, applied_version=0)
+    assert bag(PR.refresh_gold(table, empty)) == bag(gold)
+    assert table.applied_version == 0
