@@ -360,14 +360,24 @@ def statement_line_validation_job(spark: SparkSession, tables_dir: str) -> DataF
     """Write ok lines to a clean table and the rest, raw text kept, to a quarantine table.
 
     Each table is written straight from the scan (parsing is cheap next to writing), and the
-    result is read back from the two tables.
+    result is read back from the two tables. The clean table is partitioned by transaction
+    year and month, so month-bounded reads of it touch only their folders.
     """
     checked = validate_lines(_activity(spark, tables_dir))
     root = work_dir(spark, "statement_lines")
     ok = F.col("status") == "ok"
-    checked.where(ok).write.mode("overwrite").parquet(f"{root}/clean")
+    (
+        checked.where(ok)
+        .withColumns({"txn_year": F.year("txn_date"), "txn_month": F.month("txn_date")})
+        # Rebalance, not repartition: adaptive execution splits a month that holds a large
+        # share of the lines over several writers.
+        .hint("rebalance", "txn_year", "txn_month")
+        .write.mode("overwrite")
+        .partitionBy("txn_year", "txn_month")
+        .parquet(f"{root}/clean")
+    )
     checked.where(~ok).write.mode("overwrite").parquet(f"{root}/quarantine")
-    clean = spark.read.parquet(f"{root}/clean")
+    clean = spark.read.parquet(f"{root}/clean").drop("txn_year", "txn_month")
     quarantine = spark.read.parquet(f"{root}/quarantine")
     return clean.unionByName(quarantine)
 
