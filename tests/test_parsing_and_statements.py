@@ -26,6 +26,7 @@ def lines_df(spark, rows):
 
 
 def test_amount_parsing(spark):
+    # Made-up amount texts, including deliberately malformed ones.
     cases = {
         "120.50": Decimal("120.50"), " 0.40 ": Decimal("0.40"), "-20.25": Decimal("-20.25"),
         "100,012.34": Decimal("100012.34"), "7": Decimal("7.00"), "PENDING": None, "": None,
@@ -38,6 +39,7 @@ def test_amount_parsing(spark):
 
 
 def test_iso_date_parsing(spark):
+    # Made-up date texts, including impossible days and other layouts.
     cases = {
         "2024-01-05": dt.date(2024, 1, 5), " 2024-02-29 ": dt.date(2024, 2, 29),
         "2023-02-30": None, "31/12/2022": None, "2024-1-5": None, "": None, None: None,
@@ -87,6 +89,7 @@ def test_two_statement_balance(spark):
 
 
 def test_monthly_summary_groups_bad_dates(spark):
+    # Made-up lines with an impossible date, a missing date and an exported duplicate.
     rows = [
         (1, 1, 1, "2024-01-31", "A", "10.00"),
         (1, 1, 2, "2023-02-30", "B", "5.00"),
@@ -110,6 +113,7 @@ def test_duplicate_summary_counts_rows_with_nulls(spark):
 
 
 def test_merchant_top_breaks_ties_by_name(spark):
+    # Made-up merchants whose totals tie.
     rows = [
         (1, 1, 1, "2024-01-01", " shop b ", "10.00"),
         (1, 1, 2, "2024-01-01", "SHOP A", "10.00"),
@@ -122,6 +126,7 @@ def test_merchant_top_breaks_ties_by_name(spark):
 
 
 def test_validation_reasons(spark):
+    # Made-up lines with unreadable dates and amounts.
     rows = [
         (1, 1, 1, "2024-01-01", "ok", "1.00"),
         (1, 1, 2, "bad", "d", "1.00"),
@@ -134,6 +139,7 @@ def test_validation_reasons(spark):
 
 
 def test_string_functions_and_filters(spark):
+    # Made-up descriptions with accents, inner double spaces and pattern characters.
     rows = [
         (1, 1, 1, "2024-01-01", "  Café  Latte ", "1.00"),
         (1, 1, 2, "2024-01-02", "REFUND 50%_OFF", "-1.00"),
@@ -183,6 +189,7 @@ def test_table_statements_law(spark, sf001):
 
 
 def test_month_close_carries_balances(spark):
+    # Made-up lines for two accounts, one undated.
     rows = [
         (1, 7, 1, "2024-01-05", "A", "100.00"),
         (1, 7, 2, "2024-01-20", "B", "-30.00"),
