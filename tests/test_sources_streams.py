@@ -136,3 +136,22 @@ def test_command_line_runner(spark, sf001, scratch):
     assert {"statement_monthly_summary", "gold_refresh", "employee_clean"} <= set(jobs())
     assert main(["statement_balance", sf001, f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_snapshot_table_ignores_a_half_written_commit(spark, scratch):
+    schema = "k string, v bigint"
+    table = SnapshotTable(spark, f"{scratch}/t", keys=["k"], buckets=2)
+    table.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), applied_version=1)
+    # Simulate a writer that died after writing bucket rows but before its commit row.
+    stray = spark.createDataFrame(
+        [(1, 2, f"{scratch}/t/data/1/bucket={b}", dt.datetime(2024, 1, 1), b, "lost") for b in (0, 1)],
+        "seq bigint, applied_version bigint, path string, written_at timestamp_ntz, bucket int, "
+        "commit_id string",
+    )
+    stray.write.mode("append").parquet(f"{scratch}/t/_log")
+    reopened = SnapshotTable(spark, f"{scratch}/t")
+    assert reopened.applied_version == 1 and (reopened.keys, reopened.buckets) == (["k"], 2)
+    assert bag(reopened.current()) == Counter({("a", 1): 1, ("b", 2): 1})
+    touched = spark.createDataFrame([("a",)], "k string")
+    reopened.replace_keys(touched, spark.createDataFrame([("a", 9)], schema), applied_version=2)
+    assert bag(SnapshotTable(spark, f"{scratch}/t").current()) == Counter({("a", 9): 1, ("b", 2): 1})
