@@ -237,3 +237,16 @@ def test_empty_feed_changes_nothing(spark, scratch):
     table.write(gold, applied_version=0)
     assert bag(PR.refresh_gold(table, empty)) == bag(gold)
     assert table.applied_version == 0
+
+
+def test_feed_hides_uncommitted_versions(spark, scratch):
+    table = TrackedTable(spark, f"{scratch}/silver")
+    state = table.create(seed(spark), version=0)
+    new = spark.createDataFrame([("France", "product4", 34, 56, 7653)], SILVER)
+    table.commit(1, *capture_insert(state, new), "WRITE", {})
+    # Simulate a writer that wrote version 2's feed rows and died before logging the commit.
+    _, changes = capture_insert(state, spark.createDataFrame([("Peru", "p", 1, 1, 1)], SILVER))
+    changes.select(*COLS, F.lit(None).cast("timestamp_ntz").alias("_commit_timestamp"), "_change_type",
+                   F.lit(2).cast("bigint").alias("_commit_version")).write.mode("append").partitionBy(
+        "_commit_version").parquet(table.changes_path)
+    assert [r["_commit_version"] for r in table.changes(0).collect()] == [1]

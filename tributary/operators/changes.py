@@ -261,7 +261,10 @@ class TrackedTable:
         cols = [F.col(VERSION).cast("bigint").alias(VERSION), TIMESTAMP, CHANGE_TYPE] + [
             c for c in feed.columns if c not in (VERSION, TIMESTAMP, CHANGE_TYPE)
         ]
-        return read_changes(feed.select(*cols), start_version)
+        # A version counts once its commit-log row exists (the log is written last), so a
+        # commit that failed midway is never read.
+        committed = self.history().select(F.col("commit_version").alias(VERSION))
+        return read_changes(feed.select(*cols), start_version).join(committed, VERSION, "left_semi")
 
     def _feed_schema(self) -> str:
         return f"{VERSION} bigint, {TIMESTAMP} timestamp_ntz, {CHANGE_TYPE} string"
