@@ -253,8 +253,15 @@ class LandingIngest:
             "line",
         )
         if self.arrivals is not None:
-            log = self.arrivals.select("file_name", F.col("landed_at").alias("_arrived"))
-            lines = lines.join(log, "file_name", "left").select(
+            # Only this batch's files are looked up in the arrival log (at most
+            # maxFilesPerTrigger rows), so the lines join a small broadcast table however long
+            # the log grows.
+            file_names = tagged.select(relative_name(F.col("path"), self.source_dir).alias("n"))
+            names = [r["n"] for r in file_names.distinct().collect()]
+            arrived = self.arrivals.where(F.col("file_name").isin(names)).select(
+                "file_name", F.col("landed_at").alias("_arrived")
+            ).distinct()
+            lines = lines.join(F.broadcast(arrived), "file_name", "left").select(
                 "file_name", F.coalesce("_arrived", "landed_at").alias("landed_at"), "header",
                 "line_no", "line",
             )
