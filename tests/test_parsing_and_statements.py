@@ -208,3 +208,40 @@ def test_patterned_dates(spark):
     df = spark.createDataFrame([("31/12/2022",), ("30/02/2023",), ("2022-12-31",), (None,)], "d string")
     got = [r["v"] for r in df.select(parse_date("d", "dd/MM/yyyy").alias("v")).collect()]
     assert got == [dt.date(2022, 12, 31), None, None, None]
+
+
+def test_reconcile_on_the_table_matches_python(spark, sf001):
+    import re
+    from collections import Counter, defaultdict
+
+    rows = spark.read.parquet(f"{sf001}/card_activity.parquet").collect()
+    pattern = re.compile(r"^-?[0-9]+(\.[0-9]{1,2})?\Z")
+
+    def amount(text):
+        if text is None:
+            return None
+        t = text.strip(" ").replace(",", "")
+        return Decimal(t) if pattern.match(t) else None
+
+    copies = Counter(tuple(r) for r in rows)
+    want = defaultdict(lambda: [Decimal(0), Decimal(0), Decimal(0), 0, 0, 0])
+    for row, n in copies.items():
+        key = (row[0], row[1])
+        a = amount(row[5])
+        w = want[key]
+        if a is not None:
+            w[0] += a * n
+            w[1] += a * (n - 1)
+            if row[2] > 10000:
+                w[2] += a * n
+        w[3] += n - 1
+        w[4] += n if row[2] > 10000 else 0
+        w[5] += n if a is None else 0
+    got = {
+        (r["statement_id"], r["account_id"]): [
+            r["exported_balance"], r["duplicate_amount"], r["carried_amount"],
+            r["n_duplicate_lines"], r["n_carried_lines"], r["n_pending_lines"],
+        ]
+        for r in statements.reconcile(spark.read.parquet(f"{sf001}/card_activity.parquet")).collect()
+    }
+    assert got == {k: v for k, v in want.items()}
