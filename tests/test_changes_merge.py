@@ -250,3 +250,11 @@ def test_feed_hides_uncommitted_versions(spark, scratch):
                    F.lit(2).cast("bigint").alias("_commit_version")).write.mode("append").partitionBy(
         "_commit_version").parquet(table.changes_path)
     assert [r["_commit_version"] for r in table.changes(0).collect()] == [1]
+
+
+def test_literal_merge_on_the_tables_equals_version_loop(spark, sf001):
+    target = PR.gold_transform(spark.read.parquet(f"{sf001}/product_base.parquet"))
+    source = spark.read.parquet(f"{sf001}/product_changes.parquet").where(
+        (F.col("_commit_version") >= PR.START_VERSION) & (F.col("_change_type") != "update_preimage")
+    )
+    assert bag(PR.gold_merge_literal_job(spark, sf001)) == bag(brute_force_literal(spark, target, source))
