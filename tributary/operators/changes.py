@@ -20,9 +20,11 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# The four kinds of change rows a feed carries, and which of them add or remove a row.
+CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
 ADDED = ("insert", "update_postimage")
 REMOVED = ("update_preimage", "delete")
-CHANGE_TYPES = ("insert", "update_preimage", "update_postimage", "delete")
+# Feed column names.
 VERSION = "_commit_version"
 TIMESTAMP = "_commit_timestamp"
 CHANGE_TYPE = "_change_type"
