@@ -201,3 +201,11 @@ def test_large_file_split_across_tasks(spark, scratch):
                for line, emp, months, dept in big for i in [line - 1])
     assert inv["big.csv"]["n_lines"] == 3001 and inv["big.csv"]["header"] == "Months,Emp_id,Dept"
     assert inv["big.csv"]["size_bytes"] == len(body)
+
+
+def test_table_before_any_file_is_empty(spark, scratch):
+    os.makedirs(f"{scratch}/landing", exist_ok=True)
+    ingest = job(spark, scratch, "rescue")
+    ingest.run()
+    table = ingest.table()
+    assert table.count() == 0 and {"_rescued_data", "file_name", "line_no"} <= set(table.columns)

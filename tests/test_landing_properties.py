@@ -130,6 +130,6 @@ def test_ingestion_equals_replay(spark, tmp_path, seed, mode):
     except SchemaEvolutionError:
         assert fails
     table = job.table()
-    got_rows = [] if table is None else [r.asDict() for r in table.collect()]
+    got_rows = [r.asDict() for r in table.collect()]
     cols = [c for c, _ in schema] + (["_rescued_data"] if mode != "none" else []) + ["file_name", "line_no"]
     assert bag(got_rows, cols) == bag(expected, cols)

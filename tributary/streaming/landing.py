@@ -396,19 +396,30 @@ class LandingIngest:
             raise
 
     def table(self) -> DataFrame:
-        """Everything ingested so far; older rows read NULL in later-added columns."""
+        """Everything ingested so far; older rows read NULL in later-added columns.
+
+        Before any row lands the table is empty, with the stored columns (if a schema is
+        stored yet) and the lineage columns.
+        """
+        current = self.store.current()
+        columns = current[1] if current else []
+        rescue = self.options.rescue_column
+        if self.options.mode == "none" or self.options.declared_schema:
+            rescue = None
         try:
             rows = self.spark.read.option("mergeSchema", True).parquet(self.table_path)
         except Exception as err:
             if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
                 raise
-            return None
-        current = self.store.current()
-        names = [name for name, _ in current[1]] if current else []
-        rescue = self.options.rescue_column
+            ddl = ", ".join(
+                [f"`{n}` {t}" for n, t in columns]
+                + ([f"`{rescue}` string"] if rescue else [])
+                + ["file_name string", "line_no int", "_landed_at timestamp_ntz", "_batch_id int"]
+            )
+            return self.spark.createDataFrame([], ddl)
         extra = [c for c in (rescue,) if c and c in rows.columns]
         cols = [
             (F.col(f"`{n}`") if n in rows.columns else F.lit(None).cast(t)).alias(n)
-            for n, t in (current[1] if current else [])
+            for n, t in columns
         ]
         return rows.select(*cols, *extra, "file_name", "line_no", "_landed_at", "_batch_id")
