@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from tributary.tables import load_table
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
-# Contractions, letters, digits, other signs, then white space; a word takes one space before it.
-SPLIT = regex.compile(r" ?\p{L}+| ?\p{N}+|'(?:s|t|re|ve|m|ll|d)| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The split pattern that belongs to the vocabulary.
+SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 NONE = np.iinfo(np.int32).max
 EMPTY = -1
 LONG_PIECE = 512  # bytes; longer pieces are merged one by one with a heap
