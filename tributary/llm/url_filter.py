@@ -22,7 +22,7 @@ from tributary.llm.storage import stored
 from tributary.tables import load_table
 
 ALLOW, BLOCK = "allow", "block"
-DEEPER_BITS = 3  # per key from the second level on, where half of the other keys may pass
+DEEPER_BITS = 8  # per key from the second level on; fewer would mean more levels, each a pass over keys
 
 # Host and path prefix of each rule, and its verdict.
 RULES = {
@@ -96,15 +96,15 @@ def passes(key: Column, level: Level) -> Column:
 def build_cascade(universe: DataFrame, listed: DataFrame) -> list[Level]:
     """Filters that tell exactly which keys of the ``universe`` (key, distinct) are ``listed`` (key).
 
-    The first level lets about as many other keys pass as are listed, and from there on the sets
-    halve, so the size of all levels depends on the list, and on the universe only by a logarithm.
+    The first level lets at most about as many other keys pass as are listed, and later levels let
+    few pass, so the size of all levels depends on the list, and on the universe only by a logarithm.
     """
     n_listed, n_all = listed.count(), universe.count()
     if not n_listed or not n_all:
         return []
     others = universe.join(listed, "key", "left_anti")
     inside, outside, levels = listed, others, []
-    n_inside, bits = n_listed, max(DEEPER_BITS, math.log2(max(2, n_all / n_listed)) / math.log(2))
+    n_inside, bits = n_listed, DEEPER_BITS + math.log2(max(1, n_all / n_listed)) / math.log(2)
     while n_inside:
         level = build_level(inside, n_inside, bits, len(levels))
         levels.append(level)
