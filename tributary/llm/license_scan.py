@@ -89,7 +89,9 @@ SIGNATURES = [
     (2, r"(?:{0}) licen[cs]e"),
     (1, r"licen[cs]e (?:is )?(?:the )?(?:{0})"),
 ]
-BARE = {"cc", "c", "reserved", "unlicense", "wtfpl"}  # keywords of names that are notices by themselves
+# Names that are notices by themselves: those with these keywords, and full titles with a version.
+BARE = {"cc", "c", "reserved", "unlicense", "wtfpl"}
+TITLE = "public license"
 
 # A text without any of these holds neither a signature nor a base phrase.
 GATES = (b"licen", b"cc", b"commons", b"reserved", b"wtfpl")
@@ -109,7 +111,7 @@ class Rule(NamedTuple):
 
 def build_rules() -> list[Rule]:
     """Every signature of every license, strongest first."""
-    bare = [Rule(label, key, 2, re.compile(rf"(?<= )(?:{names})(?= )")) for label, key, names in LICENSES if key in BARE]
+    bare = [Rule(label, key, 2, re.compile(rf"(?<= )(?:{names})(?= )")) for label, key, names in LICENSES if key in BARE or TITLE in names]
     return sorted(
         [Rule(label, key, priority, re.compile(f"(?<= ){form.format(names)}(?= )")) for label, key, names in LICENSES for priority, form in SIGNATURES] + bare,
         key=lambda rule: -rule.priority,
