@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
-from tributary.llm.storage import join_ids, stored
+from tributary.llm.storage import MAX_BROADCAST_IDS, join_ids, stored
 from tributary.llm.text_buffers import CHUNK_BYTES, Chunk, chunks, mixed
 from tributary.tables import load_table
 
@@ -264,7 +264,23 @@ def similar_pairs(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     a, b = (sets.select(F.col("doc_id").alias(x), F.col("own").alias(f"set_{x}")) for x in "ab")
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
-    return pairs.join(b, "b").join(a, "a").where(both * 100 >= union * PERCENT).select("a", "b")
+    # Few pairs are broadcast to the sets, which then move only once, to their partners.
+    if pairs.limit(MAX_BROADCAST_IDS // 2 + 1).count() <= MAX_BROADCAST_IDS // 2:
+        pairs = F.broadcast(pairs)
+    return b.join(pairs, "b").join(a, "a").where(both * 100 >= union * PERCENT).select("a", "b")
+
+
+def leader_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a shingle's leader and another set, unless their sizes rule out a link.
+
+    The first shared shingle of two similar sets can't stand so far back in one of them that fewer
+    than the needed ones follow.
+    """
+    found = postings.where("id != leader").groupBy("leader", "id").agg(F.min("pos").alias("pos"))
+    found = found.join(sets.select("id", "n"), "id").join(sets.select(F.col("id").alias("leader"), F.col("n").alias("m")), "leader")
+    need = F.ceil((F.col("n") + F.col("m")) * PERCENT / (100 + PERCENT) - 1e-6)
+    fits = (F.least("n", "m") * 100 >= F.greatest("n", "m") * PERCENT) & (F.col("pos") <= F.col("n") - need)
+    return found.where(fits).select(F.col("leader").alias("a"), F.col("id").alias("b"))
 
 
 def pairs_left_apart(postings: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
@@ -314,7 +330,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "distinct-sets",
     )
     postings = shared_postings(sets)
-    near = stored(similar_pairs(postings.where("id != leader").select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), docs), "leader-links")
+    near = stored(similar_pairs(leader_pairs(postings, sets), docs), "leader-links")
     groups = connected_components(near)
     rest = similar_pairs(pairs_left_apart(postings, sets, groups), docs)
     groups = connected_components(near.unionAll(rest))
