@@ -17,9 +17,9 @@ def emp_df(spark):
     # Made-up employee rows: a whole-row duplicate, a re-keyed id, NULLs and odd codes.
     d = dt.date
     rows = [
-        (1002, "Marketing", "F", 8162917777, d(2000, 6, 16), 3),
-        (1002, "Marketing", "F", 8162917777, d(2000, 6, 16), 3),
-        (1002, "Sales", "F", 8162917777, d(2000, 6, 16), 16),
+        (1002, "Marketing", "F", 5550007204, d(1997, 11, 23), 4),
+        (1002, "Marketing", "F", 5550007204, d(1997, 11, 23), 4),
+        (1002, "Sales", "F", 5550007204, d(1997, 11, 23), 41),
         (1003, "Facilities", "M", None, None, 15),
         (1004, "Facilities", "M", 5550001111, d(1990, 1, 1), None),
         (1005, None, None, None, d(1990, 1, 1), 5),
@@ -64,7 +64,7 @@ def test_ordering(spark):
     order = E.dob_order(df).orderBy("pos").collect()
     assert [r["pos"] for r in order] == list(range(1, 9))
     assert [r["emp_id"] for r in order[:2]] == [1003, 1006]
-    assert order[-1]["dob"] == dt.date(2000, 6, 16)
+    assert order[-1]["dob"] == dt.date(1997, 11, 23)
 
 
 def test_global_position_matches_a_sort(spark):
@@ -94,10 +94,10 @@ PROFILE = (
 def profiles_df(spark):
     # Made-up profiles, including NULL structures and malformed JSON.
     rows = [
-        (1, ("Raj", "Tata"), 3000, {"weight": 75, "height": 180}, "Python,Java,SQL", [1, 2, 3],
-         {"city": "New York", "zip": "01001"}, '{"name": "John", "age": 30, "tags": ["SQL", "Go"]}', (30,)),
+        (1, ("Ilse", "Okoro"), 4150, {"weight": 62, "height": 171}, "Rust,Excel,SQL", [2, 4, 9],
+         {"city": "Tromsø", "zip": "09008"}, '{"name": "Ilse", "age": 44, "tags": ["SQL", "Go"]}', (44,)),
         (2, ("Zoë", None), 1200, {"height": 165}, "Scala, Python,", [6, 5, 4, 5, None, None],
-         {"city": "LA"}, '{"Name": "Jane", "age": 25}', (None,)),
+         {"city": "Porto"}, '{"Name": "Zoë", "age": 37}', (None,)),
         (3, None, None, None, "", [], None, '{"name": "trunc', None),
         (4, (None, "X"), 10, {"shoe": 42}, None, None, {"zip": "00042"}, None, None),
     ]
@@ -107,7 +107,7 @@ def profiles_df(spark):
 def test_arrays(spark):
     df = profiles_df(spark)
     a = {r["id"]: r for r in P.scores_array_functions(df).collect()}
-    assert (a[1]["n_scores"], a[1]["has_5"], a[1]["sorted_scores"]) == (3, False, [1, 2, 3])
+    assert (a[1]["n_scores"], a[1]["has_5"], a[1]["sorted_scores"]) == (3, False, [2, 4, 9])
     assert (a[2]["n_scores"], a[2]["has_5"], a[2]["sorted_scores"]) == (6, True, [None, None, 4, 5, 5, 6])
     assert (a[3]["n_scores"], a[3]["has_5"]) == (0, False)
     assert (a[4]["n_scores"], a[4]["has_5"], a[4]["sorted_scores"]) == (None, None, None)
@@ -123,24 +123,24 @@ def test_skills(spark):
     sp = {r["id"]: (r["skills_array"], r["n_skills"]) for r in P.skills_split(df).collect()}
     assert sp[2] == (["Scala", " Python", ""], 3) and sp[3] == ([""], 1) and sp[4] == (None, None)
     un = {r["id"]: r["all_skills"] for r in P.skills_tags_union(df).collect()}
-    assert un[1] == ["Python", "Java", "SQL", "Go"] and un[2] == ["Scala", "Python"] and un[4] == []
+    assert un[1] == ["Rust", "Excel", "SQL", "Go"] and un[2] == ["Scala", "Python"] and un[4] == []
 
 
 def test_structs_maps_json_udf(spark):
     df = profiles_df(spark)
     n = {r["id"]: r for r in P.profile_name_fields(df).collect()}
-    assert n[1]["full_name"] == "Raj Tata" and n[2]["full_name"] is None and n[3]["firstname"] is None
+    assert n[1]["full_name"] == "Ilse Okoro" and n[2]["full_name"] is None and n[3]["firstname"] is None
     m = {r["id"]: r for r in P.attributes_map_functions(df).collect()}
-    assert m[1]["attr_keys"] == ["height", "weight"] and m[1]["attr_values"] == [180, 75]
+    assert m[1]["attr_keys"] == ["height", "weight"] and m[1]["attr_values"] == [171, 62]
     assert m[4]["height"] is None and m[3]["attr_keys"] is None
     ad = {r["id"]: (r["city"], r["zip"]) for r in P.address_flatten(df).collect()}
-    assert ad[1] == ("New York", "01001") and ad[4] == (None, "00042") and ad[3] == (None, None)
+    assert ad[1] == ("Tromsø", "09008") and ad[4] == (None, "00042") and ad[3] == (None, None)
     js = {r["id"]: (r["name"], r["age"]) for r in P.payload_json_extract(df).collect()}
-    assert js == {1: ("John", "30"), 2: (None, "25"), 3: (None, None), 4: (None, None)}
-    gr = {r["id"]: r["greeting"] for r in P.profile_greeting_udf(df).collect()}
-    assert gr == {1: "Hello, Raj", 2: "Hello, Zoë", 3: "Hello, None", 4: "Hello, None"}
+    assert js == {1: ("Ilse", "44"), 2: (None, "37"), 3: (None, None), 4: (None, None)}
+    gr = {r["id"]: r["greeting"] for r in P.profile_greeting_udf(df, lambda name: f"{name}!").collect()}
+    assert gr == {1: "Ilse!", 2: "Zoë!", 3: "None!", 4: "None!"}
     ages = {r["id"]: r["Age"] for r in P.info_age_field(df).collect()}
-    assert ages == {1: 30, 2: None, 3: None, 4: None}
+    assert ages == {1: 44, 2: None, 3: None, 4: None}
 
 
 def test_join_and_salary_totals(spark):
@@ -170,25 +170,25 @@ def test_global_position_spreads_equal_keys(spark):
 def test_flatten_accepts_maps_from_dicts_and_structs(spark):
     # Made-up people; nested dicts infer as maps, and the same code reads struct fields.
     rows = [
-        {"name": "John", "address": {"city": "New York", "zip": "10001"}},
-        {"name": "Jane", "address": {"city": "Los Angeles", "zip": "00501"}},
+        {"name": "Mirko", "address": {"city": "Turku", "zip": "20100"}},
+        {"name": "Adaeze", "address": {"city": "Espoo", "zip": "02070"}},
     ]
     df = spark.createDataFrame(rows).select(
         F.struct(F.col("name").alias("firstname")).alias("name"), "address", F.lit(1).alias("id")
     )
     assert df.schema["address"].dataType.simpleString() == "map<string,string>"
     got = sorted((r["name"], r["city"], r["zip"]) for r in P.address_flatten(df).collect())
-    assert got == [("Jane", "Los Angeles", "00501"), ("John", "New York", "10001")]
+    assert got == [("Adaeze", "Espoo", "02070"), ("Mirko", "Turku", "20100")]
     as_struct = df.withColumn("address", F.struct(F.col("address")["city"].alias("city"), F.col("address")["zip"].alias("zip")))
     assert sorted((r["city"], r["zip"]) for r in P.address_flatten(as_struct).collect()) == [
-        ("Los Angeles", "00501"), ("New York", "10001")]
+        ("Espoo", "02070"), ("Turku", "20100")]
 
 
 def test_array_fixture(spark):
     df = spark.createDataFrame(
-        [("abc", [1, 2, 3]), ("xyz", [6, 5, 4]), ("pqr", [8, 7, 9]), ("lmn", [10, 11])],
+        [("k1", [12]), ("k2", [7, 5, 0, 5]), ("k3", []), ("k4", [3, 1])],
         "id string, scores array<int>",
     )
     got = [(r["n_scores"], r["has_5"], r["sorted_scores"]) for r in P.scores_array_functions(df).collect()]
-    assert [g[0] for g in got] == [3, 3, 3, 2]
-    assert [g[1] for g in got] == [False, True, False, False] and got[1][2] == [4, 5, 6]
+    assert [g[0] for g in got] == [1, 4, 0, 2]
+    assert [g[1] for g in got] == [False, True, False, False] and got[1][2] == [0, 5, 5, 7]

@@ -61,7 +61,7 @@ def test_python_runs_only_in_the_udf_job(spark, sf001):
     ]
     for job in builtins:
         assert "EvalPython" not in plan(job(profiles))
-    assert "ArrowEvalPython" in plan(P.profile_greeting_udf(profiles))
+    assert "ArrowEvalPython" in plan(P.profile_greeting_udf(profiles, str))
 
 
 def test_pivot_values_are_given(spark):

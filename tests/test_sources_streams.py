@@ -26,7 +26,7 @@ def bag(df):
 def employees(spark):
     # Made-up employee rows with NULLs and a value above 32 bits.
     return spark.createDataFrame(
-        [(1, "Sales", "M", 8162917777, dt.date(2000, 6, 16), 3), (2, None, None, None, None, None),
+        [(1, "Sales", "M", 5550001938, dt.date(1988, 2, 29), 74), (2, None, None, None, None, None),
          (3000000000, "Research, Dev", "F", 1, dt.date(1990, 1, 2), 16)],
         EMP,
     )
@@ -50,7 +50,7 @@ def test_json_lines(spark, scratch):
     employees(spark).write.json(f"{scratch}/json")
     got = files.read_json_lines(spark, f"{scratch}/json")
     assert got.columns == ["dept", "dob", "emp_id", "gender", "months", "phone"]
-    assert {r["dob"] for r in got.collect()} == {"2000-06-16", None, "1990-01-02"}
+    assert {r["dob"] for r in got.collect()} == {"1988-02-29", None, "1990-01-02"}
 
 
 def test_jdbc_ranges_read_every_row_once(spark):
@@ -130,6 +130,19 @@ def test_gold_stream_refresh_equals_batch_refresh(spark, scratch):
     assert bag(again) == bag(got)
 
 
+def test_gold_stream_applies_a_version_that_spans_batches(spark, scratch):
+    price = "10L price, 3L profit, 1L quantity"
+    feed = spark.range(0, 130, 1, 130).selectExpr(
+        "2L _commit_version", "timestamp_ntz'2024-01-01' _commit_timestamp", "'insert' _change_type",
+        "'Peru' country", "concat('item', id) product_name", *price.split(", ")
+    )
+    feed.write.parquet(f"{scratch}/feed/v2")
+    seed = spark.range(1).selectExpr("'Peru' country", "'first' product_name", *price.split(", "))
+    PR.gold_table(spark, f"{scratch}/gold").write(PR.gold_transform(seed), applied_version=0)
+    for _ in range(2):  # the second run finds nothing new
+        assert PR.gold_stream_refresh(spark, f"{scratch}/feed", f"{scratch}/gold", f"{scratch}/cp").count() == 131
+
+
 def test_command_line_runner(spark, sf001, scratch):
     from tributary.__main__ import jobs, main
 

@@ -358,10 +358,12 @@ def employee_bronze_to_silver_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, checkpoint_path: str) -> DataFrame:
-    """Keep gold current by applying each micro-batch of the change feed as it lands.
+    """Keep gold current as files of the change feed land.
 
-    Gold must already hold a snapshot (the baseline load). Versions at or below the last one
-    applied are skipped, so a replayed batch changes nothing.
+    Gold must already hold a snapshot (the baseline load). A version may span more files than a
+    batch takes, so a batch only tells how far to go: all versions up to its last one are read from
+    the feed folder. A version's files must therefore all be in place before the stream sees the
+    first of them. Versions that gold has applied are skipped, so a replayed batch changes nothing.
     """
     from tributary.streaming.change_stream import run_change_stream
 
@@ -370,7 +372,14 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
         f"{VERSION} bigint, _commit_timestamp timestamp_ntz, {CHANGE_TYPE} string, "
         "country string, product_name string, price bigint, profit bigint, quantity bigint"
     )
-    run_change_stream(spark, feed_dir, schema, checkpoint_path, lambda batch: refresh_gold(gold, batch))
+
+    def apply(batch: DataFrame) -> None:
+        last = batch.agg(F.max(VERSION)).first()[0]
+        if last is not None:
+            feed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", True).parquet(feed_dir)
+            refresh_gold(gold, feed.where(F.col(VERSION) <= last))
+
+    run_change_stream(spark, feed_dir, schema, checkpoint_path, apply)
     return gold.current()
 
 

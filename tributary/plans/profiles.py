@@ -6,6 +6,8 @@ scans prune to the leaves that are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,18 +113,12 @@ def payload_json_extract(profiles: DataFrame) -> DataFrame:
     )
 
 
-def profile_greeting_udf(profiles: DataFrame) -> DataFrame:
-    """Greet each profile with a user-defined Python function, applied row by row.
+def profile_greeting_udf(profiles: DataFrame, greeting: Callable[[str | None], str]) -> DataFrame:
+    """Apply a user's Python function to the first name of each profile.
 
-    The function is defined here so it is pickled by value and needs nothing installed on
-    the workers; Arrow batches carry the rows to and from Python.
+    Arrow batches carry the rows to and from Python.
     """
-
-    def greet(name):
-        return f"Hello, {name}"
-
-    greet_udf = F.udf(greet, "string", useArrow=True)
-    return profiles.select("id", greet_udf(F.col("name.firstname")).alias("greeting"))
+    return profiles.select("id", F.udf(greeting, "string", useArrow=True)(F.col("name.firstname")).alias("greeting"))
 
 
 def info_age_field(profiles: DataFrame) -> DataFrame:
@@ -174,7 +170,7 @@ def payload_json_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def profile_greeting_udf_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return profile_greeting_udf(_profiles(spark, tables_dir))
+    return profile_greeting_udf(_profiles(spark, tables_dir), lambda first_name: f"Hello, {first_name}")
 
 
 def info_age_field_job(spark: SparkSession, tables_dir: str) -> DataFrame:
