@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 from collections import Counter
 
@@ -145,6 +146,21 @@ def test_refresh_rejects_duplicate_keys(spark, scratch):
     assert gold.applied_version == 0
 
 
+def test_gold_load_rejects_a_repeated_key(spark, scratch):
+    # Made-up rows: the repeated key need not occur in any later change.
+    silver = spark.createDataFrame([("Peru", "lamp", 1, 2, 3), ("Peru", "lamp", 4, 5, 6)], SILVER)
+    with pytest.raises(DuplicateKeyError, match="lamp"):
+        PR.load_gold(PR.gold_table(spark, f"{scratch}/gold", rows=2), silver)
+    assert not os.path.exists(f"{scratch}/gold")
+
+
+def test_literal_merge_updates_to_null(spark):
+    # Made-up update without a quantity.
+    target = PR.gold_transform(spark.createDataFrame([("Peru", "lamp", 1, 2, 3)], SILVER))
+    source = spark.createDataFrame([(7, "update_postimage", "Peru", "lamp", 1, 2, None)], FEED)
+    assert bag(literal(target, source)) == Counter({("Peru", "lamp", 1, None): 1})
+
+
 def test_merge_into_clauses_and_conflicts(spark):
     target = PR.gold_transform(seed(spark))
     source = spark.createDataFrame(

@@ -111,6 +111,43 @@ def test_declared_schema(spark, scratch):
     assert got[2]["Months"] == 20 and got[4]["DOB"] is None and "City" not in table.columns
 
 
+DECLARED = "Emp_id bigint, Dept string, Months int"
+
+
+def test_declared_schema_keeps_the_drift_mode(spark, scratch):
+    land(f"{scratch}/landing", FILES)
+
+    def run(mode):
+        ingest = LandingIngest(
+            spark, f"{scratch}/landing", f"{scratch}/{mode}/t", f"{scratch}/{mode}/c", f"{scratch}/{mode}/s",
+            IngestOptions(mode=mode, declared_schema=DECLARED),
+        )
+        if mode == "failOnNewColumns":
+            with pytest.raises(SchemaEvolutionError, match="City"):
+                ingest.run()
+        else:
+            ingest.run()
+        return rows_by_id(ingest.table())
+
+    kept = run("rescue")
+    assert rescued(kept[4]) == {"City": "Oslo"} and rescued(kept[3]) == {"Months": "many"}
+    assert sorted(run("failOnNewColumns")) == [1, 2, 3]
+    assert run("addNewColumns")[4]["City"] == "Oslo"
+    assert not {"City", "_rescued_data"} & set(run("none")[4])
+    assert IngestOptions(declared_schema=DECLARED).mode == "none"
+
+
+def test_quotes_backslashes_and_blank_lines(spark, scratch):
+    # Made-up values: a doubled quote beside a comma, a backslash before the closing quote.
+    land(f"{scratch}/landing", [("q.csv", 'Emp_id,Dept,Months\n1,"a ""x"", b",3\n2,"C:\\",4\n\n')])
+    ingest = job(spark, scratch, "addNewColumns")
+    ingest.run()
+    got = rows_by_id(ingest.table())
+    assert (got[1]["Dept"], got[1]["Months"]) == ('a "x", b', 3)
+    assert (got[2]["Dept"], got[2]["Months"]) == ("C:\\", 4)
+    assert got[None]["line_no"] == 4 and got[None]["Dept"] is None
+
+
 def test_bad_options_fail_early():
     with pytest.raises(ValueError):
         IngestOptions(mode="sometimes")

@@ -171,12 +171,35 @@ def test_reconcile_matches_brute_force(spark):
     r = statements.reconcile(lines_df(spark, rows)).first()
     assert r["exported_balance"] == Decimal("31.00")
     assert r["duplicate_amount"] == Decimal("10.00") and r["carried_amount"] == Decimal("7.00")
-    assert r["printed_balance"] == Decimal("14.00") and r["difference"] == Decimal("17.00")
+    assert r["expected_balance"] == Decimal("14.00") and r["difference"] == Decimal("17.00")
     assert (r["n_duplicate_lines"], r["n_carried_lines"], r["n_pending_lines"], r["n_late_postings"]) == (1, 1, 1, 1)
     assert (r["statement_year"], r["statement_month"]) == (2024, 3)
     assert "exported twice" in r["explanation"] and "late posting" in r["explanation"]
 
 
+def test_reconcile_counts_a_line_once_and_shows_what_stays_unexplained(spark):
+    # Made-up statements: a carried line exported twice; a figure that no line accounts for.
+    rows = [
+        (5, 1, 10001, "2024-02-10", "C", "7.00"),
+        (5, 1, 10001, "2024-02-10", "C", "7.00"),
+        (5, 1, 1, "2024-03-03", "A", "1.00"),
+        (6, 1, 1, "2024-04-03", "A", "2.00"),
+    ]
+    printed = spark.createDataFrame([(5, Decimal("1.00")), (6, Decimal("2.50"))], "statement_id long, printed_balance decimal(18,2)")
+    got = {r["statement_id"]: r for r in statements.reconcile(lines_df(spark, rows), printed).collect()}
+    assert got[5]["expected_balance"] == Decimal("1.00") and got[5]["unexplained"] == 0
+    assert (got[5]["n_duplicate_lines"], got[5]["n_carried_lines"]) == (0, 2)
+    assert got[6]["unexplained"] == Decimal("0.50") and got[6]["explanation"] == "no line explains 0.50"
+
+
+def test_recover_dates(spark):
+    # Made-up dates: two known layouts, an impossible day, an unknown layout, an ISO date, none.
+    texts = ["31/12/2022", " 2024-1-5 ", "2023-02-30", "31/02/2023", "May 5", "2024-01-05", " ", None]
+    rows = [(1, 1, i, text, "A", "1.00") for i, text in enumerate(texts)]
+    got = {r["line_no"]: r["iso_date"] for r in statements.recover_dates(lines_df(spark, rows)).collect()}
+    assert got == {0: "2022-12-31", 1: "2024-01-05", 2: None, 3: None, 4: None}
+
+
 def test_table_statements_law(spark, sf001):
     df = spark.read.parquet(f"{sf001}/card_activity.parquet")
     bal = statements.statement_balance(df).first()
@@ -231,10 +254,11 @@ def test_reconcile_on_the_table_matches_python(spark, sf001):
         w = want[key]
         if a is not None:
             w[0] += a * n
-            w[1] += a * (n - 1)
             if row[2] > 10000:
                 w[2] += a * n
-        w[3] += n - 1
+            else:
+                w[1] += a * (n - 1)
+        w[3] += n - 1 if row[2] <= 10000 else 0
         w[4] += n if row[2] > 10000 else 0
         w[5] += n if a is None else 0
     got = {

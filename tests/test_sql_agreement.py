@@ -22,6 +22,7 @@ PAIRS = {
     "statement_balance": (S.statement_balance_job, S.STATEMENT_BALANCE_SQL),
     "statement_monthly_summary": (S.statement_monthly_summary_job, S.MONTHLY_SUMMARY_SQL),
     "account_monthly_balance": (S.account_monthly_balance_job, S.ACCOUNT_MONTHLY_BALANCE_SQL),
+    "statement_date_recovery": (S.statement_date_recovery_job, S.DATE_RECOVERY_SQL),
     "statement_month_close": (S.statement_month_close_job, S.MONTH_CLOSE_SQL),
     "statement_active_months": (S.statement_active_months_job, S.ACTIVE_MONTHS_SQL),
     "statement_credit_lines": (S.statement_credit_lines_job, S.CREDIT_LINES_SQL),

@@ -140,7 +140,15 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
 
 
 class DuplicateKeyError(ValueError):
-    """Raised when a change feed would leave two rows under one key."""
+    """Raised when two rows lie under one key, or a change feed would leave them there."""
+
+
+def assert_unique_keys(table: DataFrame, keys: list[str]) -> None:
+    """Fail if any key of ``table`` has more than one row (checked before writing)."""
+    repeated = table.groupBy(*keys).count().where("count > 1").limit(1).collect()
+    if repeated:
+        shown = ", ".join(f"{k}={repeated[0][k]!r}" for k in keys)
+        raise DuplicateKeyError(f"a key of the table is not unique ({shown})")
 
 
 def collapse_by_key(
@@ -309,6 +317,7 @@ def literal_merge_history(
             F.max_by("_alive_after", "_idx").alias("_alive"),
             F.max("_creation_v").alias("_creation_v"),
             F.max_by(F.col("_upd"), F.when(is_update, F.col("_idx"))).alias("_new_value"),
+            F.coalesce(F.max(is_update), F.lit(False)).alias("_updated"),
             F.max(F.col("_alive_before") & (F.col("_cnt") > 1)).alias("_conflict"),
         )
         .checkpoint(eager=True)
@@ -322,22 +331,22 @@ def literal_merge_history(
     untouched = target.join(touched, keys, "left_anti")
     # Alive keys never re-created keep their original rows, with the last update applied.
     kept_keys, _ = bounded(
-        per_key.where(F.col("_alive") & F.col("_creation_v").isNull()).select(*keys, "_new_value")
-    )
-    original = target.join(kept_keys, keys, "inner").withColumn(
-        col_name, F.coalesce(F.col("_new_value"), F.col(col_name))
+        per_key.where(F.col("_alive") & F.col("_creation_v").isNull()).select(*keys, "_updated", "_new_value")
     )
+    # An update may set NULL, so the flag decides and not the value.
+    updated = F.when(F.col("_updated"), F.col("_new_value")).otherwise(F.col(col_name))
+    original = target.join(kept_keys, keys, "inner").withColumn(col_name, updated)
     # Alive keys re-created at some version hold that version's inserted rows.
     recreated = per_key.where(F.col("_alive") & F.col("_creation_v").isNotNull()).select(
-        *[F.col(k).alias(f"_key_{k}") for k in keys], "_creation_v", "_new_value"
+        *[F.col(k).alias(f"_key_{k}") for k in keys], "_creation_v", "_updated", "_new_value"
     )
     created_src = src.where(not_null).join(
         recreated,
         [*[F.col(k) == F.col(f"_key_{k}") for k in keys], F.col(VERSION) == F.col("_creation_v")],
         "inner",
     )
-    created = created_src.select(*[F.col(f"_ins.{f}").alias(f) for f in ins_fields], "_new_value")
-    created = created.withColumn(col_name, F.coalesce(F.col("_new_value"), F.col(col_name)))
+    created = created_src.select(*[F.col(f"_ins.{f}").alias(f) for f in ins_fields], "_updated", "_new_value")
+    created = created.withColumn(col_name, updated)
     # Source rows with a NULL key never match, so each is inserted.
     null_inserts = src.where(~not_null).select(*[F.col(f"_ins.{f}").alias(f) for f in ins_fields])
     cols = target.columns

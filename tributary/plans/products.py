@@ -27,6 +27,7 @@ from tributary.operators.changes import (
 from tributary.operators.merge import (
     WhenMatched,
     WhenNotMatched,
+    assert_unique_keys,
     keyed_upsert,
     latest_per_key,
     literal_merge_history,
@@ -102,6 +103,13 @@ def gold_table(spark: SparkSession, root: str, rows: int = 0) -> SnapshotTable:
     return SnapshotTable(spark, root, keys=KEY, buckets=buckets_for_rows(rows))
 
 
+def load_gold(gold: SnapshotTable, silver: DataFrame) -> DataFrame:
+    """First gold snapshot from the silver baseline. Later refreshes work by key, so a key with
+    two rows fails here, before anything is written."""
+    assert_unique_keys(silver, KEY)
+    return gold.write(gold_transform(silver), applied_version=0)
+
+
 def refresh_gold(gold: SnapshotTable, changes: DataFrame) -> DataFrame:
     """Apply the change versions gold has not seen yet; record the last one applied.
 
@@ -224,7 +232,7 @@ def gold_refresh_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load gold from the baseline, then refresh it from the whole change feed."""
     base = _base(spark, tables_dir)
     gold = gold_table(spark, f"{work_dir(spark, 'gold_refresh')}/gold", rows=base.count())
-    gold.write(gold_transform(base), applied_version=0)
+    load_gold(gold, base)
     return refresh_gold(gold, _changes(spark, tables_dir))
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.parsing import parse_amount, parse_iso_date
+from tributary.functions.parsing import parse_amount, parse_date, parse_iso_date
 from tributary.operators.dedup import duplicate_summary
 from tributary.tables import load_table, work_dir
 
@@ -164,6 +164,16 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def recover_dates(lines: DataFrame) -> DataFrame:
+    """Lines whose date is no valid ISO date, with the ISO text of the day that another layout
+    gives: day/month/year, or ISO order without leading zeros. ``iso_date`` is NULL for an
+    impossible day or an unknown layout; lines without any date text are left out."""
+    day = F.coalesce(parse_date("txn_date", "dd/MM/yyyy"), parse_date("txn_date", "yyyy-M-d"))
+    return lines.where((F.trim("txn_date") != "") & parse_iso_date("txn_date").isNull()).select(
+        "statement_id", "account_id", "line_no", "txn_date", day.cast("string").alias("iso_date")
+    )
+
+
 def merchant_spend_top(lines: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` merchants with the highest spend; ties broken by merchant, byte order.
 
@@ -220,7 +230,7 @@ def filter_suffix(lines: DataFrame, suffix: str) -> DataFrame:
     return lines.where(F.col("description").endswith(suffix))
 
 
-def reconcile(lines: DataFrame) -> DataFrame:
+def reconcile(lines: DataFrame, printed: DataFrame | None = None) -> DataFrame:
     """Explain, per statement, the gap between the naive balance of its exported lines and the
     figure the issuer prints.
 
@@ -229,9 +239,13 @@ def reconcile(lines: DataFrame) -> DataFrame:
     billed before. Pending lines have no amount yet, and late postings (dated before the
     statement's month) still belong to the statement. So
 
-        printed_balance = exported_balance - duplicate_amount - carried_amount
+        expected_balance = exported_balance - duplicate_amount - carried_amount
+
+    and ``explanation`` lists each non-zero component. All copies of a carried line count as
+    carried, never as duplicates.
 
-    and ``explanation`` lists each non-zero component.
+    ``printed`` (statement_id, printed_balance), one row per statement, holds the issuer's own
+    figures. With it, ``unexplained`` is what the printed figure differs by from the expected one.
     """
     led = ledger(lines)
     # Stage 1: one row per distinct exported line with its number of copies.
@@ -258,8 +272,8 @@ def reconcile(lines: DataFrame) -> DataFrame:
     per_statement = per_month.groupBy("statement_id", "account_id").agg(
         F.sum("n_lines").alias("n_lines"),
         F.sum("exported_balance").alias("exported_balance"),
-        F.sum("n_duplicate_lines").alias("n_duplicate_lines"),
-        F.sum("duplicate_amount").alias("duplicate_amount"),
+        F.sum(F.when(c, 0).otherwise(F.col("n_duplicate_lines"))).alias("n_duplicate_lines"),
+        F.coalesce(F.sum(F.when(~c, F.col("duplicate_amount"))), _zero()).alias("duplicate_amount"),
         F.sum(F.when(c, F.col("n_lines")).otherwise(0)).alias("n_carried_lines"),
         F.coalesce(F.sum(F.when(c, F.col("exported_balance"))), _zero()).alias("carried_amount"),
         F.sum("n_pending_lines").alias("n_pending_lines"),
@@ -289,9 +303,14 @@ def reconcile(lines: DataFrame) -> DataFrame:
         F.col("n_pending_lines").cast("bigint").alias("n_pending_lines"),
         late.alias("n_late_postings"),
     ).withColumn(
-        "printed_balance",
+        "expected_balance",
         F.col("exported_balance") - F.col("duplicate_amount") - F.col("carried_amount"),
     )
+    rest = F.lit(None)
+    if printed is not None:
+        out = out.join(printed.select("statement_id", "printed_balance"), "statement_id", "left")
+        out = out.withColumn("unexplained", F.col("printed_balance") - F.col("expected_balance"))
+        rest = F.when(F.col("unexplained") != 0, F.format_string("no line explains %s", "unexplained"))
     parts = F.array_compact(
         F.array(
             F.when(
@@ -316,11 +335,12 @@ def reconcile(lines: DataFrame) -> DataFrame:
                 F.col("n_late_postings") > 0,
                 F.format_string("%d late posting(s) from the month before", "n_late_postings"),
             ),
+            rest,
         )
     )
     return out.withColumns(
         {
-            "difference": F.col("exported_balance") - F.col("printed_balance"),
+            "difference": F.col("exported_balance") - F.col("expected_balance"),
             "explanation": F.when(F.size(parts) > 0, F.array_join(parts, "; ")).otherwise(
                 "matches"
             ),
@@ -414,6 +434,10 @@ def statement_month_close_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return month_close(_activity(spark, tables_dir))
 
 
+def statement_date_recovery_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return recover_dates(_activity(spark, tables_dir))
+
+
 def statement_reconcile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reconcile(_activity(spark, tables_dir))
 
@@ -435,6 +459,13 @@ _MONEY_SQL = (
     "COALESCE(SUM(a) FILTER (WHERE a < 0), 0) AS credit, COALESCE(SUM(a), 0) AS balance"
 )
 
+DATE_RECOVERY_SQL = f"""
+WITH l AS (SELECT *, trim(txn_date, ' ') AS t, {_DATE_SQL} AS d FROM card_activity)
+SELECT statement_id, account_id, line_no, txn_date,
+       CAST(CAST(coalesce(try_strptime(t, '%d/%m/%Y'), try_strptime(t, '%Y-%m-%d')) AS DATE) AS VARCHAR) AS iso_date
+FROM l WHERE t != '' AND d IS NULL
+"""
+
 STATEMENT_TOTALS_SQL = f"""
 WITH l AS ({_LEDGER_SQL})
 SELECT statement_id, account_id, count(*) AS n_lines, count(*) FILTER (WHERE a IS NULL) AS n_unparsed,

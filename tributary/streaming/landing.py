@@ -17,7 +17,8 @@ file), so the per-row work is a single projection of ``CASE`` expressions.
 
 Drift modes for columns the schema lacks: ``addNewColumns`` adds them as strings, ``rescue``
 keeps their values in the rescue column, ``failOnNewColumns`` stops with an error at the first
-file bringing one (earlier files are written), ``none`` drops them. A value that fails to
+file bringing one (earlier files are written), ``none`` drops them. With a declared schema the
+default is ``none``, without one ``addNewColumns``. A value that fails to
 convert is NULL; its raw text goes to the rescue column when there is one.
 """
 
@@ -50,7 +51,7 @@ class SchemaEvolutionError(RuntimeError):
 
 @dataclass
 class IngestOptions:
-    mode: str = "addNewColumns"
+    mode: str | None = None
     declared_schema: str | None = None
     schema_hints: str | None = None
     rescue_column: str | None = "_rescued_data"
@@ -58,6 +59,8 @@ class IngestOptions:
     file_glob: str = "*.csv"
 
     def __post_init__(self):
+        if self.mode is None:
+            self.mode = "none" if self.declared_schema else "addNewColumns"
         if self.mode not in MODES:
             raise ValueError(f"unknown schema evolution mode {self.mode!r}; use one of {MODES}")
         for text in (self.declared_schema, self.schema_hints):
@@ -75,6 +78,12 @@ def parse_header(text: str) -> list[str]:
     return next(csv.reader(io.StringIO(text)), [])
 
 
+def text_fields(line: str, n: int) -> Column:
+    """The first ``n`` fields of a CSV line as text. A quote inside quotes is doubled, a backslash
+    is an ordinary character, and a blank line has only NULL fields."""
+    return F.from_csv(line, ", ".join(f"_c{i} string" for i in range(n)), {"escape": '"'})
+
+
 def convert(raw: Column, dtype: str) -> Column:
     """Raw text to ``dtype``; text that does not convert is NULL."""
     if dtype == "string":
@@ -165,7 +174,7 @@ def infer_types(lines: DataFrame, header: str) -> list[tuple[str, str]]:
     bits), anything else string. One aggregate over that file's data lines."""
     names = parse_header(header)
     n = len(names)
-    fields = F.from_csv("line", ", ".join(f"_c{i} string" for i in range(n)))
+    fields = text_fields("line", n)
     parsed = lines.select(fields.alias("f"))
     aggs = []
     for i in range(n):
@@ -232,7 +241,6 @@ class LandingIngest:
             first = ordered[0]
             first_lines = lines.where(
                 (F.col("file_name") == first["file_name"]) & (F.col("line_no") > 1)
-                & (F.col("line") != "")
             )
             columns = apply_hints(infer_types(first_lines, first["header"]), opts.schema_hints)
         self.store.save(0, columns)
@@ -279,42 +287,40 @@ class LandingIngest:
         opts = self.options
         error = None
         keep = ordered
-        if not opts.declared_schema:
-            known = {name.lower() for name, _ in columns}
-            for pos, r in enumerate(ordered):
-                seen, new = set(), []
-                for name in parse_header(r["header"]):
-                    if name.lower() not in known and name.lower() not in seen:
-                        seen.add(name.lower())
-                        new.append(name)
-                if not new:
-                    continue
-                if opts.mode == "addNewColumns":
-                    hinted = dict(apply_hints([(n, "string") for n in new], opts.schema_hints))
-                    columns = columns + [(n, hinted[n]) for n in new]
-                    known |= {n.lower() for n in new}
-                    version += 1
-                    self.store.save(version, columns)
-                elif opts.mode == "failOnNewColumns":
-                    error = SchemaEvolutionError(
-                        f"file {r['file_name']} brings new column(s) {', '.join(new)} "
-                        "outside the stored schema"
-                    )
-                    keep = ordered[:pos]
-                    break
+        known = {name.lower() for name, _ in columns}
+        for pos, r in enumerate(ordered):
+            seen, new = set(), []
+            for name in parse_header(r["header"]):
+                if name.lower() not in known and name.lower() not in seen:
+                    seen.add(name.lower())
+                    new.append(name)
+            if not new:
+                continue
+            if opts.mode == "addNewColumns":
+                hinted = dict(apply_hints([(n, "string") for n in new], opts.schema_hints))
+                columns = columns + [(n, hinted[n]) for n in new]
+                known |= {n.lower() for n in new}
+                version += 1
+                self.store.save(version, columns)
+            elif opts.mode == "failOnNewColumns":
+                error = SchemaEvolutionError(
+                    f"file {r['file_name']} brings new column(s) {', '.join(new)} "
+                    "outside the stored schema"
+                )
+                keep = ordered[:pos]
+                break
         rows = self._bind(lines, keep, columns) if keep else None
         return rows, ordered, error, cached
 
     def _bind(self, lines: DataFrame, files: list, columns: list[tuple[str, str]]) -> DataFrame:
         opts = self.options
-        rescue = opts.rescue_column if opts.mode != "none" and not opts.declared_schema else None
+        rescue = opts.rescue_column if opts.mode != "none" else None
         headers = sorted({r["header"] for r in files})
         width = max(len(parse_header(h)) for h in headers)
-        fields = F.from_csv("line", ", ".join(f"_c{i} string" for i in range(max(width, 1))))
+        fields = text_fields("line", max(width, 1))
         data = lines.where(
             F.col("file_name").isin([r["file_name"] for r in files])
             & (F.col("line_no") > 1)
-            & (F.col("line") != "")
         ).withColumn("_f", fields)
 
         def field(i: int) -> Column:
@@ -404,7 +410,7 @@ class LandingIngest:
         current = self.store.current()
         columns = current[1] if current else []
         rescue = self.options.rescue_column
-        if self.options.mode == "none" or self.options.declared_schema:
+        if self.options.mode == "none":
             rescue = None
         try:
             rows = self.spark.read.option("mergeSchema", True).parquet(self.table_path)
