@@ -49,8 +49,11 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace texts by token ids."""
-    return encode_documents(docs, read_vocabulary(vocabulary_path()))
+    """Replace texts by token ids, and add each document's ``slot`` and ``place`` in the mix.
+
+    A written table is read back in any order of its files; sorted by both columns it is the mix.
+    """
+    return encode_documents(mix_sources(docs), read_vocabulary(vocabulary_path()))
 
 
 STAGES = [
