@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.byte_bpe import encode_documents, read_vocabulary, vocabulary_path
-from tributary.llm.language_id import UNKNOWN, identify_languages, train_language_filters
+from tributary.llm.language_id import RECOGNISED, language_of, train_language_filters
 from tributary.llm.near_duplicates import near_duplicate_groups
 from tributary.llm.source_mixing import mix_sources
 from tributary.llm.storage import join_ids, stored
@@ -19,9 +19,15 @@ from tributary.tables import load_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents in which no language can be recognised, such as null or letterless ones."""
-    found = identify_languages(docs, train_language_filters(docs))
-    return found.where(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Drop documents in which no learned language is recognised, such as null or letterless ones.
+
+    If no language could be learned, as when ``lang`` is null throughout, all documents are kept.
+    """
+    filters = train_language_filters(docs)
+    if not filters.slices.any():
+        return docs
+    found = docs.withColumn("_language", language_of(spark, F.col("text"), filters))
+    return found.where(F.col("_language.score") >= RECOGNISED).select(docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

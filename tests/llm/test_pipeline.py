@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tributary.llm.source_mixing import mix_sources
 from tributary.llm.storage import stored
@@ -16,3 +20,16 @@ def test_the_mix_survives_files_of_unequal_size(spark):
     mixed = stored(corpus_pipeline.mix(spark, docs, "").repartitionByRange(7, "doc_id"), "test-mix")
     tokens = stored(corpus_pipeline.encode(spark, mixed, ""), "test-tokens")
     assert [r.doc_id for r in tokens.orderBy("slot", "place").select("doc_id").collect()] == expected
+
+
+def test_only_documents_in_a_learned_language_are_kept(spark):
+    # Invented words; the third kind is in no language that has a label.
+    words = {"xa": "brano velti sorna milta dravo", "xb": "ghuum oekk thuurd waaz ljep", None: "qix fyp zub jyck vogh"}
+    text = lambda lang, i: " ".join(random.Random(i).choices(words[lang].split(), k=30))
+    rows = [(i, text(lang, i), lang, "s") for i, lang in enumerate(["xa", "xb", None] * 20)] + [(90, None, None, "s"), (91, "12 !?", None, "s")]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[2]}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows)
