@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import base64
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -98,6 +100,52 @@ def test_license_phrases_and_signatures(spark):
     assert not found[7].base
 
 
+def example(pattern, rng):
+    """A text that a parsed regular expression matches."""
+    out = ""
+    for kind, value in pattern:
+        kind = str(kind)
+        if kind == "LITERAL":
+            out += chr(value)
+        elif kind == "IN":
+            out += chr(value[0][1][0] if str(value[0][0]) == "RANGE" else value[0][1])
+        elif kind == "NOT_LITERAL":
+            out += "w"
+        elif kind == "BRANCH":
+            out += example(rng.choice(value[1]), rng)
+        elif kind == "SUBPATTERN":
+            out += example(value[3], rng)
+        elif kind in ("MAX_REPEAT", "MIN_REPEAT"):
+            out += "".join(example(value[2], rng) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
+        else:
+            assert kind in ("ASSERT", "ASSERT_NOT"), kind
+    return out
+
+
+def test_no_license_rule_is_skipped():
+    rng = random.Random(1)
+    texts = [(rule, example(re._parser.parse(rule.pattern.pattern), rng)) for rule in license_scan.RULES for _ in range(20)]
+    found = license_scan.scan(pa.array([text.replace(" ", " - ") for _, text in texts]))
+    assert [(rule.label, text) for (rule, text), (_, _, labels) in zip(texts, found) if not labels] == []
+    for rule, text in texts:
+        assert any(key in f" {text} " for key in rule.keywords) and any(key in f" {text} " for key in rule.gates), (rule, text)
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Released under the GPL version 3.", "gpl-3"),
+    ("MPL 2.0", "mpl-2"),
+    ("It is available under Apache 2.0", "apache-2"),
+    ("Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that", "bsd"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
+     "documentation files (the \"Software\"), to deal", "mit"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "isc"),
+    ("under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of", "lgpl-2.1"),
+])
+def test_licenses_without_the_word_or_the_name(text, label):
+    assert {d["label"] for d in license_scan.scan(pa.array([text]))[0][2]} == {label}
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return byte_bpe.read_vocabulary(byte_bpe.vocabulary_path())
