@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.llm import chat_template, fingerprints, near_duplicates, source_mixing, url_filter, vector_search
 
@@ -63,6 +64,22 @@ def test_fingerprints_follow_shared_text(spark):
     assert 0.25 < near[3] < 0.75
 
 
+def test_a_short_passage_is_found_in_long_texts(spark):
+    rng = random.Random(3)
+    words = lambda prefix, n: [f"{prefix}{rng.randrange(99_999)}" for _ in range(n)]
+    passage = words("p", 50)
+    texts = [words("a", 1_500) + passage + words("a", 450), words("b", 200) + passage + words("b", 1_750), words("c", 2_000)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)] + [(3, ""), (4, None)], "doc_id long, text string")
+    rows = fingerprints.anchor_rows(docs)
+    found = fingerprints.shared_passages(rows.where("doc_id = 0"), rows).collect()
+    assert [(r.a_id, r.b_id, r.distance) for r in found] == [(0, 1, -1_300)]
+    assert 1_500 <= found[0].first < 1_510 and 1_540 <= found[0].last < 1_550 and found[0].n_anchors > 10
+    codes = docs.select("doc_id", fingerprints.anchors(docs.text).alias("codes"))
+    x, y = codes.alias("x"), codes.alias("y")
+    near = {(r[0], r[1]): r[2] for r in x.crossJoin(y).select("x.doc_id", "y.doc_id", fingerprints.common_share(F.col("x.codes"), F.col("y.codes"))).collect()}
+    assert 0.01 < near[0, 1] < 0.05 and near[0, 2] == near[0, 3] == 0 and near[0, 0] == near[3, 4] == 1
+
+
 def test_anchors_do_not_depend_on_their_surroundings(spark):
     passage = " ".join(f"p{i * i % 97}" for i in range(60))
     df = spark.createDataFrame([(passage, f"other words before {passage} and after")], "a string, b string")

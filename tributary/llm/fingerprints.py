@@ -2,8 +2,10 @@
 
 A run of ``K`` words is an anchor if the smallest of its words' hashes is the first or the last
 one. That depends on the run alone, not on what surrounds it, so a passage keeps its anchors
-wherever it stands and whatever was edited elsewhere. The fingerprint lists the anchors with the
-lowest codes, which makes any two fingerprints comparable and bounds their length.
+wherever it stands and whatever was edited elsewhere. Texts share a passage where common anchors
+stand at the same distance in both. All anchors are kept with their positions, so a short passage is
+found in texts of any length. The fingerprint lists only the anchors with the lowest codes: a digest
+of bounded length, enough to tell near copies of whole texts.
 """
 
 from __future__ import annotations
@@ -18,31 +20,73 @@ SKETCH = 64  # anchors in a fingerprint
 CODE_CHARS = 8  # hexadecimal digits of an anchor's code
 
 
-def anchors(text: Column) -> Column:
-    """Codes of the text's closed syncmers, in text order.
+def placed_anchors(text: Column) -> Column:
+    """``position`` (number of the first word) and ``code`` of the text's closed syncmers, in text order.
 
     Words are separated by white space. A text of fewer than ``K`` words is one anchor, an empty
     or null one has none.
     """
     words = F.filter(F.split(F.coalesce(text, F.lit("")), r"[ \t\n\r]+"), lambda w: w != "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
+    placed = lambda position, code: F.struct(position.alias("position"), code.alias("code"))
 
     def closed(own: Column) -> Column:
         def code(first: Column, i: Column) -> Column:
             inner = [F.get(own, i + j) for j in range(1, K)]
             at_edge = (first <= F.array_min(F.array(*inner))) | (inner[-1] <= F.array_min(F.array(first, *inner[:-1])))
-            return F.when(inner[-1].isNotNull() & at_edge, F.xxhash64(first, *inner))
+            return F.when(inner[-1].isNotNull() & at_edge, placed(i, F.xxhash64(first, *inner)))
 
-        short = F.when(F.size(own) > 0, F.array(F.xxhash64(own))).otherwise(F.array().cast("array<bigint>"))
+        short = F.filter(F.array(placed(F.lit(0), F.xxhash64(own))), lambda _: F.size(own) > 0)
         return F.when(F.size(own) < K, short).otherwise(F.array_compact(F.transform(own, code)))
 
     # Binding the hashes to a lambda variable computes them once, not once per word.
     return F.transform(F.array(hashes), closed)[0]
 
 
+def anchors(text: Column) -> Column:
+    """Codes of the text's anchors, in text order."""
+    return placed_anchors(text)["code"]
+
+
+def anchor_rows(docs: DataFrame) -> DataFrame:
+    """One row (doc_id, position, code) for every anchor of ``docs`` (doc_id, text)."""
+    return docs.select("doc_id", F.inline(placed_anchors(F.col("text"))))
+
+
+def shared_passages(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Where documents of ``a`` and other ones of ``b``, both ``anchor_rows``, have words in common.
+
+    One row for each distance at which anchors agree: ``a_id``, ``b_id``, ``distance`` (from the
+    position in ``a`` to that in ``b``), the ``first`` and ``last`` word in ``a``, and ``n_anchors``.
+    One anchor is already ``K`` equal words. Every pair that shares a passage is listed, so a
+    passage that stands in many documents gives many rows.
+    """
+    a = a.select(F.col("doc_id").alias("a_id"), F.col("position").alias("at"), "code")
+    b = b.select(F.col("doc_id").alias("b_id"), F.col("position").alias("_to"), "code")
+    return (
+        a.join(b, "code").where("a_id != b_id")
+        .groupBy("a_id", "b_id", (F.col("_to") - F.col("at")).alias("distance"))
+        .agg(F.min("at").alias("first"), (F.max("at") + K - 1).alias("last"), F.count("*").alias("n_anchors"))
+    )
+
+
+def common_share(a: Column, b: Column) -> Column:
+    """Share (0 to 1) of their distinct anchor codes that two texts have in common.
+
+    Two texts without words are alike, one of them and any other text are not.
+    """
+    n = F.size(F.array_distinct(a)) + F.size(F.array_distinct(b))
+    return F.when(n == 0, F.lit(1.0)).otherwise(2.0 * F.size(F.array_intersect(a, b)) / n)
+
+
 def fingerprint(text: Column) -> Column:
     """The ``SKETCH`` lowest anchor codes as hexadecimal text; empty for a text without words."""
-    codes = F.transform(anchors(text), lambda c: F.shiftrightunsigned(c, 64 - 4 * CODE_CHARS))
+    return digest(anchors(text))
+
+
+def digest(codes: Column) -> Column:
+    """The fingerprint of a text with these anchor codes."""
+    codes = F.transform(codes, lambda c: F.shiftrightunsigned(c, 64 - 4 * CODE_CHARS))
     lowest = F.slice(F.sort_array(F.array_distinct(codes)), 1, SKETCH)
     return F.array_join(F.transform(lowest, lambda c: F.lpad(F.hex(c), CODE_CHARS, "0")), "")
 
@@ -98,24 +142,23 @@ def with_next(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def document_fingerprints_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they are.
+    """Anchors and fingerprints of every document and an edited copy, and how much they share.
 
     The edited copy has its last quarter replaced by as many characters from the beginning of the
-    next document, which shows how a fingerprint follows a partial change.
+    next document, which shows how the anchors follow a partial change.
     """
     docs = load_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    marked = with_next(docs.withColumn("fingerprint", fingerprint(F.col("text"))), ["text", "fingerprint"])
     n = F.char_length("text")
     quarter = F.floor(n / 4).cast("int")
-    edited = marked.withColumn("n_chars", n.cast("long")).withColumn(
+    edited = with_next(docs, ["text"]).withColumn("n_chars", n.cast("long")).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
     )
     compared = edited.select(
         "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-        "fingerprint", fingerprint(F.col("edited")).alias("edited_fingerprint"), "next_fingerprint",
+        placed_anchors(F.col("text")).alias("anchors"), anchors(F.col("edited")).alias("_edited"), anchors(F.col("next_text")).alias("_next"),
     )
+    own = F.col("anchors.code")
     return compared.select(
-        "doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
-        likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"),
+        "doc_id", "n_chars", "edited_sha256", digest(own).alias("fingerprint"), digest(F.col("_edited")).alias("edited_fingerprint"),
+        common_share(own, F.col("_edited")).alias("near_edited"), common_share(own, F.col("_next")).alias("near_next"), "anchors",
     )
