@@ -36,17 +36,31 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return score_toxicity(docs, model).where("predicted = 0").select(docs.columns)
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_key``: the id, or a hash of id and text where different texts share the id.
+
+    The hashes start at 2**62, so that they come after ordinary ids.
+    """
+    text = F.xxhash64("text")
+    texts = docs.groupBy("doc_id").agg(F.min(text).alias("low"), F.max(text).alias("high"))
+    shared = stored(texts.where("doc_id is not null and low < high").select("doc_id", F.lit(True).alias("_shared")), "ids-of-several-texts")
+    own = F.xxhash64("doc_id", "text").bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return join_ids(docs, shared, "doc_id", "left").withColumn("_key", F.when(F.col("_shared"), own).otherwise(F.col("doc_id")))
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
-    Of rows that repeat an id one is kept; rows without an id can't be grouped and are all kept.
+    Of rows that repeat an id and its text one is kept. Different texts under one id are judged
+    separately and come after all other ids. Rows without an id can't be grouped and are all kept.
     """
-    groups = stored(near_duplicate_groups(docs), "near-duplicate-groups")
-    others = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "near-duplicates")
-    repeated = stored(groups.groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
-    kept = join_ids(docs, others, "doc_id", "left_anti")
-    once = join_ids(kept, repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return join_ids(kept, repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    keyed = with_row_key(docs)
+    groups = stored(near_duplicate_groups(keyed.select(F.col("_key").alias("doc_id"), "text")), "near-duplicate-groups")
+    others = stored(groups.where("doc_id != component_id").select(F.col("doc_id").alias("_key")).distinct(), "near-duplicates")
+    repeated = stored(groups.groupBy(F.col("doc_id").alias("_key")).count().where("count > 1").select("_key"), "repeated-rows")
+    kept = join_ids(keyed, others, "_key", "left_anti")
+    once = join_ids(kept, repeated, "_key", "left_semi").dropDuplicates(["_key"])
+    return join_ids(kept, repeated, "_key", "left_anti").unionByName(once).select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -33,3 +34,13 @@ def test_only_documents_in_a_learned_language_are_kept(spark):
     assert {r.doc_id for r in kept.collect()} == {r[0] for r in rows if r[2]}
     unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
     assert corpus_pipeline.keep_known_languages(spark, unlabelled, "").count() == len(rows)
+
+
+def test_different_texts_under_one_id_are_judged_separately(spark):
+    text = lambda i: " ".join(f"w{i}x{j}" for j in range(40))
+    rows = [(1, text(1)), (1, text(2)), (1, text(2)), (2, text(3)), (2, text(3)), (3, text(3)), (4, text(1)), (None, text(1))]
+    docs = spark.createDataFrame([(i, t, "xa", "s") for i, t in rows], SCHEMA)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    # The first text is kept under the id that no other text has.
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(4, text(1)), (1, text(2)), (2, text(3)), (None, text(1))])
