@@ -46,6 +46,19 @@ def test_near_duplicate_groups_equal_a_full_comparison(spark):
     assert found == {i: (len(shingle_set(t)), root[i]) for i, t in texts.items()}
 
 
+def test_a_shared_passage_makes_no_candidates(spark):
+    rng = random.Random(6)
+    words = lambda n: " ".join(f"x{rng.randrange(10**9)}" for _ in range(n))
+    passage = words(60)
+    docs = spark.createDataFrame([(i, f"{words(30)} {passage}") for i in range(2_000)], "doc_id long, text string")
+    found = near_duplicates.document_prefixes(docs, near_duplicates.count_common_shingles(docs))
+    sets = found.withColumnRenamed("doc_id", "id").checkpoint()
+    postings = near_duplicates.shared_postings(sets)
+    groups = spark.createDataFrame([], "node long, component long")
+    assert near_duplicates.pairs_left_apart(postings, sets, groups).count() == 0
+    assert near_duplicates.leader_pairs(postings, sets).count() < 5 * 2_000
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     assert near_duplicates.near_duplicate_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

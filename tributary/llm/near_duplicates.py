@@ -286,30 +286,34 @@ def leader_pairs(postings: DataFrame, sets: DataFrame) -> DataFrame:
 def pairs_left_apart(postings: DataFrame, sets: DataFrame, groups: DataFrame) -> DataFrame:
     """Pairs of sets in different groups that share enough shingles in their prefixes.
 
-    For a pair the needed overlap is known, so only the part of each prefix counts that this
-    overlap leaves; within it the pair must share the smaller of the two ``matches``.
+    Similar sets always share a shingle in the part of each prefix that their needed overlap
+    leaves before any lengthening, so only such matches make a candidate. The lengthened prefixes
+    of a candidate pair must then share the smaller of the two ``matches``. A common shingle thus
+    costs a row only where it stands among a set's rarest ones.
     """
-    known = postings.join(sets.select("id", "n", "matches"), "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    known = known.select("shingle", "id", "pos", "n", "matches", F.coalesce("component", "id").alias("component"))
+    known = postings.join(sets.select("id", "n"), "id").where(F.col("pos") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100 - 1e-6))
+    known = known.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    known = known.select("shingle", "id", "pos", "n", F.coalesce("component", "id").alias("component"))
     mixed_ = known.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     known = stored(known.join(mixed_, "shingle"), "shingles-between-groups")
     x, y = known.alias("x"), known.alias("y")
     need = F.ceil((F.col("x.n") + F.col("y.n")) * PERCENT / (100 + PERCENT) - 1e-6)
-    least = F.least("x.matches", "y.matches")
-    return (
+    found = (
         x.join(y, F.col("x.shingle") == F.col("y.shingle"))
         .where(
             (F.col("x.id") < F.col("y.id"))
             & (F.col("x.component") != F.col("y.component"))
             & (F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * PERCENT)
-            & (F.col("x.pos") < F.col("x.n") - need + least)
-            & (F.col("y.pos") < F.col("y.n") - need + least)
+            & (F.col("x.pos") <= F.col("x.n") - need)
+            & (F.col("y.pos") <= F.col("y.n") - need)
         )
         .groupBy(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(least).alias("asked"))
-        .where("shared >= asked")
-        .select("a", "b")
+        .agg(F.min(need).alias("need"))
     )
+    a, b = (sets.select(F.col("id").alias(i), *(F.col(c).alias(f"{c}_{i}") for c in ("n", "matches", "prefix"))) for i in "ab")
+    asked = F.least("matches_a", "matches_b")
+    shared = F.size(F.array_intersect(*(F.slice(f"prefix_{i}", F.lit(1), (F.col(f"n_{i}") - F.col("need") + asked).cast("int")) for i in "ab")))
+    return found.join(a, "a").join(b, "b").where(shared >= asked).select("a", "b")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
