@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 # Bytes handled at once: few enough that eight-byte intermediates stay in fast memory.
 CHUNK_BYTES = 1 << 18
 CHUNK_ROWS = 4096
+# Bytes of text whose words are handled as strings at once.
+SLICE_BYTES = 1 << 21
 
 
 class Chunk(NamedTuple):
@@ -38,6 +40,26 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, max_rows: int = CHUNK_
         first = last
 
 
+def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive parts of a column of bounded size; one longer text is a part of its own."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(texts):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        yield texts.slice(first, last - first)
+        first = last
+
+
+def split_words(texts: pa.Array, breaks: str) -> tuple[np.ndarray, pa.Array]:
+    """The row of every word and the words themselves; ``breaks`` matches what stands between them."""
+    parts = pc.split_pattern_regex(pc.fill_null(texts, ""), breaks)
+    words = pc.list_flatten(parts)
+    row = np.repeat(np.arange(len(parts)), pc.list_value_length(parts).to_numpy(zero_copy_only=False))
+    full = pc.greater(pc.binary_length(words), 0)
+    return row[full.to_numpy(zero_copy_only=False)], words.filter(full)
+
+
 def letters_only(texts: pa.Array) -> pa.Array:
     """Lower-case words of letters, one space before each and two after the last."""
     words = pc.replace_substring_regex(pc.utf8_lower(pc.fill_null(texts, "")), r"[^\p{L}]+", " ")
