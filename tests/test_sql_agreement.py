@@ -11,7 +11,9 @@ from collections import Counter
 import duckdb
 import pytest
 
+from tributary.plans import card_ledger as L
 from tributary.plans import employees as E
+from tributary.plans import product_history as H
 from tributary.plans import products as PR
 from tributary.plans import profiles as P
 from tributary.plans import statements as S
@@ -19,6 +21,11 @@ from tributary.plans import statements as S
 TABLES = ["card_activity", "employees", "emp_landing", "profiles", "product_base", "product_changes", "product_commits"]
 
 PAIRS = {
+    "card_ledger": (L.card_ledger_job, L.CARD_LEDGER_SQL),
+    "refund_purchases": (L.refund_purchases_job, L.REFUND_PURCHASES_SQL),
+    "recurring_charges": (L.recurring_charges_job, L.RECURRING_CHARGES_SQL),
+    "product_validity_history": (H.product_validity_history_job, H.PRODUCT_VALIDITY_SQL),
+    "product_key_changes": (H.product_key_changes_job, H.PRODUCT_KEY_CHANGES_SQL),
     "statement_balance": (S.statement_balance_job, S.STATEMENT_BALANCE_SQL),
     "statement_monthly_summary": (S.statement_monthly_summary_job, S.MONTHLY_SUMMARY_SQL),
     "account_monthly_balance": (S.account_monthly_balance_job, S.ACCOUNT_MONTHLY_BALANCE_SQL),
@@ -51,6 +58,7 @@ PAIRS = {
     "scores_array_functions": (P.scores_array_functions_job, P.SCORES_ARRAY_FUNCTIONS_SQL),
     "scores_explode": (P.scores_explode_job, P.SCORES_EXPLODE_SQL),
     "scores_slice_distinct_reverse": (P.scores_slice_distinct_reverse_job, P.SCORES_SLICE_DISTINCT_REVERSE_SQL),
+    "skill_salary_report": (P.skill_salary_report_job, P.SKILL_SALARIES_SQL),
     "skills_split": (P.skills_split_job, P.SKILLS_SPLIT_SQL),
     "skills_tags_union": (P.skills_tags_union_job, P.SKILLS_TAGS_UNION_SQL),
     "profile_name_fields": (P.profile_name_fields_job, P.NAME_FIELDS_SQL),

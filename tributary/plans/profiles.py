@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.tables import load_table
@@ -145,6 +145,34 @@ def scores_slice_distinct_reverse_job(spark: SparkSession, tables_dir: str) -> D
     return scores_slice_distinct_reverse(_profiles(spark, tables_dir))
 
 
+def skill_salaries(profiles: DataFrame) -> DataFrame:
+    """Per skill: the profiles that have it, with their average and median salary.
+
+    Profiles are counted per skill and salary first, and the median is read from these counts,
+    so a skill that nearly everyone has is no more work for one task than its distinct salaries.
+    """
+    items = F.filter(F.transform(F.split("skills", ","), lambda x: F.trim(x)), lambda x: x != "")
+    each = profiles.select(F.explode(F.array_distinct(items)).alias("skill"), "salary")
+    counts = each.groupBy("skill", "salary").agg(F.count("*").alias("n"))
+    known = F.when(F.col("salary").isNotNull(), F.col("n"))
+    by_salary = Window.partitionBy("skill").orderBy(F.col("salary").asc_nulls_last())
+    placed = counts.withColumns(
+        {"upto": F.sum(known).over(by_salary), "total": F.sum(known).over(Window.partitionBy("skill"))}
+    )
+    # The middle is at one place, or between two, and a salary covers all places of its copies.
+    covers = lambda place: (F.col("upto") - known < place) & (place <= F.col("upto"))
+    middle = lambda place: F.max(F.when(covers(place), F.col("salary").cast("double")))
+    return placed.groupBy("skill").agg(
+        F.sum("n").alias("n_profiles"),
+        (F.sum(F.col("salary").cast("long") * F.col("n")) / F.sum(known)).alias("avg_salary"),
+        ((middle(F.floor((F.col("total") + 1) / 2)) + middle(F.floor(F.col("total") / 2) + 1)) / 2).alias("median_salary"),
+    )
+
+
+def skill_salary_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return skill_salaries(_profiles(spark, tables_dir))
+
+
 def skills_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return skills_split(_profiles(spark, tables_dir))
 
@@ -197,6 +225,11 @@ SELECT id, scores[1:3],
        list_reverse(scores)
 FROM profiles
 """
+SKILL_SALARIES_SQL = """
+WITH s AS (SELECT unnest(list_distinct(list_filter(list_transform(string_split(skills, ','), lambda x: trim(x, ' ')),
+                                                   lambda x: x <> ''))) AS skill, salary FROM profiles)
+SELECT skill, count(*), avg(salary), median(salary) FROM s GROUP BY skill
+"""
 SKILLS_SPLIT_SQL = "SELECT id, string_split(skills, ','), CAST(len(string_split(skills, ',')) AS INT) FROM profiles"
 SKILLS_TAGS_UNION_SQL = """
 WITH p AS (

@@ -61,3 +61,13 @@ def literal_path(path: str) -> str:
     for ch in "*?[]{}":
         out = out.replace(ch, "\\" + ch)
     return out
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared folder, and read back.
+
+    Later steps then see the same rows in the same blocks, and a lost executor costs a re-read.
+    """
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
