@@ -29,7 +29,8 @@ SPLIT = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\
 NONE = np.iinfo(np.int32).max
 EMPTY = -1
 LONG_PIECE = 512  # bytes; longer pieces are merged one by one with a heap
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
+CACHED_CHARS = 64  # longer words are encoded anew each time, so the cache's memory is bounded
 WHITE_RUN = re.compile(r"\s\s")
 CUT = "\0 "  # where a text is cut: before a space
 SLICE_CHARS = 1 << 22
@@ -203,7 +204,7 @@ def encode_texts(texts: Iterable[str | None], vocabulary: Vocabulary, cache: dic
         found = [list(map(cache.get, words)) for words in waiting]
         gaps = [[i for i, ids in enumerate(own) if ids is None] if None in own else [] for own in found]
         new = encode_words({words[i] for words, own in zip(waiting, gaps) for i in own}, vocabulary)
-        cache.update(new)
+        cache.update((word, ids) for word, ids in new.items() if len(word) <= CACHED_CHARS)
         for words, ids, own in zip(waiting, found, gaps):
             for i in own:
                 ids[i] = new[words[i]]

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.storage import hashed_share, is_held_out
-from tributary.llm.text_buffers import chunks, letters_only, mixed
+from tributary.llm.text_buffers import letter_chunks, mixed
 from tributary.tables import load_table
 
 UNKNOWN = "und"
@@ -78,11 +78,11 @@ def build_filters(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageF
 
 
 def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], np.ndarray]:
-    """Language and score of each text; ``und`` and 0 for one that hits no filter."""
+    """Language and score of each text; ``und`` and 0 without letters or learned languages."""
     names = [*filters.languages, UNKNOWN]
     best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
     # A chunk is a run of whole texts, so a text's n-grams are counted together.
-    for chunk in chunks(letters_only(texts)):
+    for chunk in letter_chunks(texts):
         codes = _ngrams(chunk.data)
         first = chunk.starts[:-1]
         total = np.maximum(0, np.diff(chunk.starts) - N + 1)
@@ -111,7 +111,7 @@ def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], np.nd
         letters = np.add.reduceat(chunk.data != 32, np.minimum(first, len(chunk.data) - 1), dtype=np.int64) > 0
         rows = slice(chunk.first, chunk.first + chunk.rows)
         score[rows] = np.where(letters, share.max(0), 0.0)
-        best[rows] = np.where(score[rows] > 0, share.argmax(0), len(names) - 1)
+        best[rows] = np.where(letters, share.argmax(0), len(names) - 1)
     return [names[i] for i in best], score
 
 
@@ -133,7 +133,7 @@ def train_language_filters(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS)
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
                 own = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
-                for chunk in chunks(letters_only(own)):
+                for chunk in letter_chunks(own):
                     codes, n = np.unique(_ngrams(chunk.data), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(n)],
@@ -173,10 +173,9 @@ def language_of(spark: SparkSession, text: Column, filters: LanguageFilters) ->
 def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """``docs`` with ``lang_pred`` and ``score`` (0 to 1), replacing columns of these names.
 
-    The score is the part of the text's n-grams that are typical of the language, so it is low for
-    a language that was not learned. Texts without any such n-gram, like null or letterless ones,
-    get ``und`` and 0; ties go to the language first in alphabetical order; equal texts get equal
-    results.
+    The score is the part of the text's n-grams that are typical of the language, so it is low, or
+    0, for a language that was not learned. Null and letterless texts get ``und`` and 0; ties go to
+    the language first in alphabetical order; equal texts get equal results.
     """
     found = docs.drop("lang_pred", "score").withColumn("_language", language_of(docs.sparkSession, F.col("text"), filters))
     return found.select("*", "_language.lang_pred", "_language.score").drop("_language")

@@ -66,6 +66,15 @@ def letters_only(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(" ", words, "  ", "")
 
 
+def letter_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
+    """Chunks of the ``letters_only`` texts of a column, of which only a slice is rewritten at once."""
+    first = 0
+    for part in text_slices(texts):
+        for chunk in chunks(letters_only(part), max_bytes):
+            yield chunk._replace(first=first + chunk.first)
+        first += len(part)
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (wrapping arithmetic)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.storage import hashed_share, is_held_out, stored
-from tributary.llm.text_buffers import chunks, letters_only, mixed
+from tributary.llm.text_buffers import letter_chunks, mixed
 from tributary.tables import load_table
 
 PREFIXES = (4, 5, 6, 8)  # bytes of a word's beginning that count as features, beside the word
@@ -58,7 +58,7 @@ def known_features(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.n
     seen = np.zeros(1 << 20, bool)
     seen[codes >> np.uint64(44)] = True
     rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for chunk in chunks(letters_only(texts)) if len(codes) else ():
+    for chunk in letter_chunks(texts) if len(codes) else ():
         row, code = word_features(chunk.data, chunk.starts)
         maybe = seen[code >> np.uint64(44)]
         row, code = row[maybe], code[maybe]
@@ -121,7 +121,7 @@ def train_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float = D
         for batch in batches:
             for label in (True, False):
                 texts = batch.filter(pa.compute.equal(batch.column("confirmed"), label)).column("text")
-                for chunk in chunks(letters_only(texts), max_bytes=1 << 22):
+                for chunk in letter_chunks(texts, max_bytes=1 << 20):
                     row, code = word_features(chunk.data, chunk.starts)
                     order = np.lexsort((row, code))
                     row, code = row[order], code[order]
