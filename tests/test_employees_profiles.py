@@ -96,7 +96,7 @@ def profiles_df(spark):
     rows = [
         (1, ("Ilse", "Okoro"), 4150, {"weight": 62, "height": 171}, "Rust,Excel,SQL", [2, 4, 9],
          {"city": "Tromsø", "zip": "09008"}, '{"name": "Ilse", "age": 44, "tags": ["SQL", "Go"]}', (44,)),
-        (2, ("Zoë", None), 1200, {"height": 165}, "Scala, Python,", [6, 5, 4, 5, None, None],
+        (2, ("Zoë", None), 2875, {"height": 158}, "Kotlin, Bash,", [8, 5, 0, 5, None, None],
          {"city": "Porto"}, '{"Name": "Zoë", "age": 37}', (None,)),
         (3, None, None, None, "", [], None, '{"name": "trunc', None),
         (4, (None, "X"), 10, {"shoe": 42}, None, None, {"zip": "00042"}, None, None),
@@ -108,22 +108,22 @@ def test_arrays(spark):
     df = profiles_df(spark)
     a = {r["id"]: r for r in P.scores_array_functions(df).collect()}
     assert (a[1]["n_scores"], a[1]["has_5"], a[1]["sorted_scores"]) == (3, False, [2, 4, 9])
-    assert (a[2]["n_scores"], a[2]["has_5"], a[2]["sorted_scores"]) == (6, True, [None, None, 4, 5, 5, 6])
+    assert (a[2]["n_scores"], a[2]["has_5"], a[2]["sorted_scores"]) == (6, True, [None, None, 0, 5, 5, 8])
     assert (a[3]["n_scores"], a[3]["has_5"]) == (0, False)
     assert (a[4]["n_scores"], a[4]["has_5"], a[4]["sorted_scores"]) == (None, None, None)
     ex = sorted((r["id"], r["pos"], r["score"]) for r in P.scores_explode(df).collect() if r["id"] == 2)
     assert ex[4] == (2, 4, None) and len(ex) == 6
     s = {r["id"]: r for r in P.scores_slice_distinct_reverse(df).collect()}
-    assert s[2]["first_three"] == [6, 5, 4] and s[2]["distinct_scores"] == [6, 5, 4, None]
-    assert s[2]["reversed"] == [None, None, 5, 4, 5, 6] and s[4]["first_three"] is None
+    assert s[2]["first_three"] == [8, 5, 0] and s[2]["distinct_scores"] == [8, 5, 0, None]
+    assert s[2]["reversed"] == [None, None, 5, 0, 5, 8] and s[4]["first_three"] is None
 
 
 def test_skills(spark):
     df = profiles_df(spark)
     sp = {r["id"]: (r["skills_array"], r["n_skills"]) for r in P.skills_split(df).collect()}
-    assert sp[2] == (["Scala", " Python", ""], 3) and sp[3] == ([""], 1) and sp[4] == (None, None)
+    assert sp[2] == (["Kotlin", " Bash", ""], 3) and sp[3] == ([""], 1) and sp[4] == (None, None)
     un = {r["id"]: r["all_skills"] for r in P.skills_tags_union(df).collect()}
-    assert un[1] == ["Rust", "Excel", "SQL", "Go"] and un[2] == ["Scala", "Python"] and un[4] == []
+    assert un[1] == ["Rust", "Excel", "SQL", "Go"] and un[2] == ["Kotlin", "Bash"] and un[4] == []
 
 
 def test_structs_maps_json_udf(spark):

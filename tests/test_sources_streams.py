@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from tributary.operators.changes import TrackedTable, capture_delete, capture_insert
 from tributary.plans import products as PR
 from tributary.plans.statements import monthly_summary
 from tributary.sources import catalog, files, jdbc
@@ -143,6 +144,26 @@ def test_gold_stream_applies_a_version_that_spans_batches(spark, scratch):
         assert PR.gold_stream_refresh(spark, f"{scratch}/feed", f"{scratch}/gold", f"{scratch}/cp").count() == 131
 
 
+def test_gold_stream_applies_the_feed_of_a_tracked_table(spark, scratch):
+    seed = spark.createDataFrame([("Peru", "lamp", 10, 3, 2), ("Peru", "rug", 20, 5, 1)], "country string, product_name string, price bigint, profit bigint, quantity bigint")
+    silver = TrackedTable(spark, f"{scratch}/silver")
+    state = silver.create(seed)
+    PR.load_gold(PR.gold_table(spark, f"{scratch}/gold"), seed)
+    refreshed = lambda: bag(PR.gold_stream_refresh(spark, silver.changes_path, f"{scratch}/gold", f"{scratch}/cp"))
+    new = spark.createDataFrame([("Chile", "cup", 4, 1, 7)], seed.schema)
+    state = silver.commit(1, *capture_insert(state, new), "WRITE", {})
+    assert refreshed() == bag(PR.gold_transform(state))
+    state = silver.commit(2, *capture_delete(state, F.col("product_name") == "rug"), "DELETE", {})
+    assert refreshed() == refreshed() == bag(PR.gold_transform(state))
+
+
+def test_change_rows_without_a_version_stop_the_stream(spark, scratch):
+    spark.sql("SELECT 'insert' _change_type, 'Peru' country, 'cup' product_name, 1L price, 1L profit, 1L quantity").write.parquet(f"{scratch}/feed")
+    PR.gold_table(spark, f"{scratch}/gold").write(spark.sql("SELECT 'a' country, 'b' product_name, 1L price, 1L net_profit"), applied_version=0)
+    with pytest.raises(Exception, match="no version"):
+        PR.gold_stream_refresh(spark, f"{scratch}/feed", f"{scratch}/gold", f"{scratch}/cp")
+
+
 def test_command_line_runner(spark, sf001, scratch):
     from tributary.__main__ import jobs, main
 

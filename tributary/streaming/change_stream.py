@@ -9,7 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tributary.operators.changes import VERSION
+
+
+def folder_version() -> Column:
+    """The version that a file's folder name states; NULL in a feed without such folders."""
+    number = F.regexp_extract("_metadata.file_path", f"/{VERSION}=([0-9]+)/", 1)
+    return F.when(number != "", number.cast("bigint"))
+
+
+def with_version(feed: DataFrame) -> DataFrame:
+    """``feed`` with the version from the rows, or else from the folder; a row without one fails."""
+    missing = F.raise_error(F.lit("a change row has no version")).cast("bigint")
+    return feed.withColumn(VERSION, F.coalesce(VERSION, folder_version(), missing))
 
 
 def run_change_stream(
@@ -28,7 +43,7 @@ def run_change_stream(
         .parquet(feed_dir)
     )
     query = (
-        stream.writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
+        with_version(stream).writeStream.foreachBatch(lambda batch, _batch_id: apply(batch))
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
