@@ -86,6 +86,18 @@ def test_capture_and_replay(spark, scratch):
     assert read_changes(feed, 99).count() == 0
 
 
+def test_changes_are_kept_only_once_capture_is_enabled(spark, scratch):
+    table = TrackedTable(spark, f"{scratch}/silver")
+    state = table.create(seed(spark), version=0)
+    state = table.commit(1, *capture_delete(state, F.col("country") == "USA"), "DELETE", {})
+    assert table.changes().count() == 0
+    table.enable_change_capture(version=2)
+    feed = table.changes()
+    assert feed.count() == 0 and set(COLS) < set(feed.columns)
+    table.commit(3, *capture_delete(state, F.lit(True)), "DELETE", {})
+    assert {r["_commit_version"] for r in table.changes().collect()} == {3}
+
+
 def test_update_emits_both_images_even_when_unchanged(spark):
     state = spark.createDataFrame([("USA", "P", 1, 200, 1), (None, "Q", 1, 5, 1)], SILVER)
     new_state, changes = capture_update(state, F.col("country") == "USA", {"profit": F.lit(200)})
@@ -258,6 +270,7 @@ def test_empty_feed_changes_nothing(spark, scratch):
 def test_feed_hides_uncommitted_versions(spark, scratch):
     table = TrackedTable(spark, f"{scratch}/silver")
     state = table.create(seed(spark), version=0)
+    table.enable_change_capture(version=0)
     new = spark.createDataFrame([("France", "product4", 34, 56, 7653)], SILVER)
     table.commit(1, *capture_insert(state, new), "WRITE", {})
     # Simulate a writer that wrote version 2's feed rows and died before logging the commit.

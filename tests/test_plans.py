@@ -36,6 +36,7 @@ def test_filters_reach_the_scan(spark, sf001):
 def test_change_feed_prunes_versions(spark, scratch):
     table = TrackedTable(spark, f"{scratch}/t")
     state = table.create(spark.createDataFrame([("a", 1)], "k string, v bigint"), version=0)
+    table.enable_change_capture(version=0)
     for v in (1, 2, 3):
         rows = spark.createDataFrame([(f"k{v}", v)], "k string, v bigint")
         state = table.commit(v, *capture_insert(state, rows), "WRITE", {})

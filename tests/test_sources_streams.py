@@ -148,12 +148,13 @@ def test_gold_stream_applies_the_feed_of_a_tracked_table(spark, scratch):
     seed = spark.createDataFrame([("Peru", "lamp", 10, 3, 2), ("Peru", "rug", 20, 5, 1)], "country string, product_name string, price bigint, profit bigint, quantity bigint")
     silver = TrackedTable(spark, f"{scratch}/silver")
     state = silver.create(seed)
+    silver.enable_change_capture(version=1)
     PR.load_gold(PR.gold_table(spark, f"{scratch}/gold"), seed)
     refreshed = lambda: bag(PR.gold_stream_refresh(spark, silver.changes_path, f"{scratch}/gold", f"{scratch}/cp"))
     new = spark.createDataFrame([("Chile", "cup", 4, 1, 7)], seed.schema)
-    state = silver.commit(1, *capture_insert(state, new), "WRITE", {})
+    state = silver.commit(2, *capture_insert(state, new), "WRITE", {})
     assert refreshed() == bag(PR.gold_transform(state))
-    state = silver.commit(2, *capture_delete(state, F.col("product_name") == "rug"), "DELETE", {})
+    state = silver.commit(3, *capture_delete(state, F.col("product_name") == "rug"), "DELETE", {})
     assert refreshed() == refreshed() == bag(PR.gold_transform(state))
 
 

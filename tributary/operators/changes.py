@@ -227,26 +227,34 @@ class TrackedTable:
         return self.spark.read.parquet(self.snapshot_path(version))
 
     def enable_change_capture(self, version: int) -> None:
-        """Start the feed: a new version that emits no change rows."""
+        """Start the feed: a new version that emits no change rows.
+
+        Its folder holds an empty file with the table's columns, so the feed can be read at once.
+        Commits before this one leave no changes behind.
+        """
+        last = self.history().where("operation != 'SET TBLPROPERTIES'").agg(F.max("commit_version")).first()[0]
+        empty = self.spark.read.parquet(self.snapshot_path(last)).limit(0)
+        empty = empty.withColumns({TIMESTAMP: F.lit(None).cast("timestamp_ntz"), CHANGE_TYPE: F.lit(None).cast("string")})
+        empty.write.mode("overwrite").parquet(f"{self.changes_path}/{VERSION}={int(version)}")
         self._log(version, "SET TBLPROPERTIES", {"properties": {"enableChangeDataFeed": "true"}})
 
+    def captures_changes(self) -> bool:
+        return not self.history().where(F.col("operation") == "SET TBLPROPERTIES").isEmpty()
+
     def commit(
         self, version: int, new_state: DataFrame, changes: DataFrame, operation: str, params: dict
     ) -> DataFrame:
-        """Write the version's changes and new state, then log it; returns the new state."""
+        """Write the new state, and the changes if capture is enabled, then log the version; returns the new state."""
         ts = _dt.datetime.now()
-        (
+        if self.captures_changes():
             changes.select(
                 *[c for c in changes.columns if c != CHANGE_TYPE],
                 F.lit(ts).cast("timestamp_ntz").alias(TIMESTAMP),
                 F.col(CHANGE_TYPE),
                 F.lit(int(version)).cast("bigint").alias(VERSION),
+            ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(VERSION).parquet(
+                self.changes_path
             )
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(VERSION)
-            .parquet(self.changes_path)
-        )
         new_state.write.mode("overwrite").parquet(self.snapshot_path(version))
         self._log(version, operation, params)
         return self.spark.read.parquet(self.snapshot_path(version))

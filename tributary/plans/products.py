@@ -180,6 +180,7 @@ def silver_capture_changes_job(spark: SparkSession, tables_dir: str) -> DataFram
     )
     table = TrackedTable(spark, f"{work_dir(spark, 'silver_capture')}/silver")
     state = table.create(replay(_base(spark, tables_dir), changes, PRODUCT_COLUMNS), version=last)
+    table.enable_change_capture(version=last)
     schema = state.schema
     new_rows = spark.createDataFrame([NEW_PRODUCT], schema)
     state = table.commit(last + 1, *capture_insert(state, new_rows), "WRITE", {"mode": "Append"})
