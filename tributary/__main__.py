@@ -13,9 +13,9 @@ from __future__ import annotations
 import argparse
 import sys
 
-from tributary.plans import employees, products, profiles, statements
+from tributary.plans import card_ledger, employees, product_history, products, profiles, statements
 
-MODULES = (statements, employees, profiles, products)
+MODULES = (statements, card_ledger, employees, profiles, products, product_history)
 
 
 def jobs() -> dict:
