@@ -111,14 +111,26 @@ def test_every_row_meets_the_next_one(spark, n):
     assert len(found) == n
 
 
-def test_a_period_keeps_every_source_within_a_block():
-    blocks = source_mixing.blocks_per_period({"a": 50.0, "b": 31.0, "c": 12.3, "d": 6.0, "e": 0.01})
-    slots = source_mixing.period_slots(blocks)
-    period = sum(blocks.values())
+@pytest.mark.parametrize("weights", [
+    {"a": 50.0, "b": 31.0, "c": 12.3, "d": 6.0, "e": 0.01}, {"a": 0.6, "b": 0.3, "c": 0.0996, "d": 0.0004}, {"a": 1.0, "b": 1.0, "c": 1.0},
+])
+def test_every_source_stays_within_a_block_of_the_given_weight(weights):
+    periods = 100
+    blocks = source_mixing.blocks_per_period(weights)
+    slots = source_mixing.period_slots({source: n for source, (n, _) in blocks.items()})
+    period = sum(map(len, slots.values()))
     assert sorted(s for own in slots.values() for s in own) == list(range(period))
+    rows_per_slot = sum(n * rows for n, rows in blocks.values()) / period
     for source, own in slots.items():
-        placed = np.cumsum(np.isin(np.arange(period), own))
-        assert np.abs(placed - blocks[source] * np.arange(1, period + 1) / period).max() < 1
+        placed = np.cumsum(np.tile(np.isin(np.arange(period), own), periods)) * blocks[source][1]
+        target = weights[source] / sum(weights.values()) * rows_per_slot * np.arange(1, periods * period + 1)
+        assert blocks[source][1] <= source_mixing.BLOCK_ROWS
+        assert np.abs(placed - target).max() < source_mixing.BLOCK_ROWS
+
+
+def test_weights_must_be_positive():
+    with pytest.raises(ValueError, match="positive"):
+        source_mixing.blocks_per_period({"a": 1.0, "b": 0.0})
 
 
 def test_mixing_keeps_all_rows_and_the_weights(spark):

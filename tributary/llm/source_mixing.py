@@ -1,15 +1,18 @@
 """Interleaving sources at target weights by Pfair scheduling.
 
-Documents of a source form blocks. With the weight ``w``, block ``j`` may not start before slot
-``j / w`` and must be placed before slot ``(j + 1) / w``. Filling every slot with the released
-block whose deadline is earliest meets all deadlines, so at any point of the mix each source is
-less than one block away from its target. Weights are whole numbers of blocks per period, hence
-one period's schedule is made once and every document finds its slot in it.
+Documents of a source form blocks. With the rate ``r`` of blocks per slot, block ``j`` may not
+start before slot ``j / r`` and must be placed before slot ``(j + 1) / r``. Filling every slot with
+the released block whose deadline is earliest meets all deadlines, so at any point of the mix each
+source is less than one block away from its target. Rates are whole numbers of blocks per period,
+hence one period's schedule is made once and every document finds its slot in it. Blocks take up
+what whole numbers round off: a source's blocks are just so much smaller than the largest that a
+period holds exactly its weight in rows, and nothing adds up over long mixes.
 """
 
 from __future__ import annotations
 
 import heapq
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from tributary.tables import load_table
 
 BLOCK_ROWS = 16
-PERIOD = 1_000  # slots, unless there are so many sources that a longer one is needed
+PERIOD = 1_000  # full blocks in a period, unless there are so many sources that a longer one is needed
 SLOTS_PER_SOURCE = 10
 FLATTENING = 0.7  # target weight of a source: its size to this power
 
@@ -27,16 +30,17 @@ def flattened_weights(sizes: dict[str, int], power: float = FLATTENING) -> dict[
     return {source: size**power for source, size in sizes.items()}
 
 
-def blocks_per_period(weights: dict[str, float]) -> dict[str, int]:
-    """Whole blocks of each source in a period, at least one, by largest remainder."""
-    period = max(PERIOD, SLOTS_PER_SOURCE * len(weights))
-    total, spare = sum(weights.values()), period - len(weights)
-    exact = {source: spare * weight / total for source, weight in weights.items()}
-    blocks = {source: 1 + int(share) for source, share in exact.items()}
-    missing = period - sum(blocks.values())
-    for source in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s))[:missing]:
-        blocks[source] += 1
-    return blocks
+def blocks_per_period(weights: dict[str, float]) -> dict[str, tuple[int, float]]:
+    """Blocks of each source in a period, and the rows of one block: at most ``BLOCK_ROWS``.
+
+    Both multiply to the source's exact share of a period. Rows per block are no whole number:
+    row ``i`` of a source, from 0, belongs to block ``floor(i / rows)``.
+    """
+    if any(not 0 < weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be positive and finite")
+    period, total = max(PERIOD, SLOTS_PER_SOURCE * len(weights)), sum(weights.values())
+    exact = {source: period * weight / total for source, weight in weights.items()}
+    return {source: (math.ceil(share), BLOCK_ROWS * share / math.ceil(share)) for source, share in exact.items()}
 
 
 def period_slots(blocks: dict[str, int]) -> dict[str, list[int]]:
@@ -60,7 +64,7 @@ def period_slots(blocks: dict[str, int]) -> dict[str, list[int]]:
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """``docs`` (doc_id, source) with ``slot`` and ``place``; sorted by both they form the mix.
 
-    ``weights`` are relative and must name every source; by default they follow from the sources'
+    ``weights`` are relative, positive and must name every source; by default they follow from the sources'
     sizes. Every row is kept: once a source has run out, its slots stay empty and the others go on
     in their proportions. A null source counts as the source with an empty name; repeated rows
     have places of their own; an empty table stays empty.
@@ -69,14 +73,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
     name = F.coalesce("source", F.lit(""))
     sizes = {r["source"]: r["count"] for r in docs.groupBy(name.alias("source")).count().collect()}
     weights = {source: (weights or flattened_weights(sizes))[source] for source in sizes}
-    slots = period_slots(blocks_per_period(weights)) if sizes else {}
+    blocks = blocks_per_period(weights)
+    slots = period_slots({source: n for source, (n, _) in blocks.items()})
     period = sum(map(len, slots.values()))
 
     # A large source is numbered in several parts, so no task has to sort all of it.
     part_rows = max(1, sum(sizes.values()) // (4 * int(spark.conf.get("spark.sql.shuffle.partitions"))))
     plan = spark.createDataFrame(
-        [(source, -(-size // part_rows), slots[source]) for source, size in sizes.items()],
-        "_source string, _parts long, _slots array<long>",
+        [(source, -(-size // part_rows), slots[source], blocks[source][1]) for source, size in sizes.items()],
+        "_source string, _parts long, _slots array<long>, _block_rows double",
     )
 
     def dealt(rows: DataFrame, columns: list[str]) -> DataFrame:
@@ -90,14 +95,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None) -> Dat
         F.col("_source").alias("_of"), F.col("_part").alias("_at"), F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
     order = Window.partitionBy("_source", "_part").orderBy("doc_id")
-    numbered = dealt(docs.drop("slot", "place"), ["_parts", "_slots"]).withColumn("_row", F.row_number().over(order) - 1)
+    numbered = dealt(docs.drop("slot", "place"), ["_parts", "_slots", "_block_rows"]).withColumn("_row", F.row_number().over(order) - 1)
     # At most four parts per shuffle partition and one more per source.
     placed = numbered.join(F.broadcast(offsets), (F.col("_source") == F.col("_of")) & (F.col("_part") == F.col("_at")))
     row = F.col("_offset") + F.col("_row")
-    block = F.floor(row / BLOCK_ROWS)
+    block = F.floor(row / F.col("_block_rows"))
     in_period = F.get("_slots", F.pmod(block, F.size("_slots")).cast("int"))
     slot = F.floor(block / F.size("_slots")) * period + in_period
-    return placed.withColumns({"slot": slot, "place": F.pmod(row, F.lit(BLOCK_ROWS))}).select(
+    return placed.withColumns({"slot": slot, "place": row - F.ceil(block * F.col("_block_rows"))}).select(
         *[F.col(c) for c in docs.columns if c not in ("slot", "place")], "slot", "place"
     )
 
