@@ -13,6 +13,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from tributary.llm import byte_bpe, language_id, license_scan, toxicity
+from tributary.llm.text_buffers import chunks, letter_chunks, letters_only
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 # Invented words, so that no text could be taken for a real one.
@@ -67,6 +68,32 @@ def test_toxicity_separates_unseen_texts(spark):
     assert all(0 <= r.score <= 1 for r in found.values())
 
 
+def test_long_runs_of_letters_are_read_to_their_end():
+    every = np.unique(np.concatenate([toxicity.word_features(c.data, c.starts)[1] for c in letter_chunks(pa.array(["a" * 40 + "bcdefgh"]))]))
+    row, _ = toxicity.known_features(pa.array(["a" * 40 + "bcdefgh", "a" * 40 + "bcdefgx", None, "bcdefg"]), every)
+    full, other, none, part = np.bincount(row, minlength=4)
+    assert full == len(every) > other > 0 == none
+    assert part == 1  # a part counts like the same letters standing alone
+
+
+def test_chunks_of_a_long_text_give_the_features_of_the_whole(monkeypatch):
+    texts = pa.array(["x", invented("xa", 3_000, 1) + " " + "q" * 900 + " end", None, "", invented("xb", 50, 2)])
+    whole = [toxicity.word_features(c.data, c.starts) for c in chunks(letters_only(texts), 1 << 30)]
+    codes = np.unique(np.concatenate([code for _, code in whole]))
+    expected = {(r, c) for row, code in whole for r, c in zip(row.tolist(), np.searchsorted(codes, code).tolist())}
+    filters = language_id.build_filters({
+        lang: np.unique(language_id._ngrams(np.frombuffer(invented(lang, 500, 3).encode(), np.uint8)), return_counts=True) for lang in VOCABULARY
+    })
+    languages, scores = language_id.predict(texts, filters)
+    small = lambda column, max_bytes=0, overlap=1: letter_chunks(column, 500, overlap)
+    monkeypatch.setattr(toxicity, "letter_chunks", small)
+    monkeypatch.setattr(language_id, "letter_chunks", small)
+    assert len(list(small(texts))) > 20
+    assert list(zip(*(part.tolist() for part in toxicity.known_features(texts, codes)))) == sorted(expected)
+    again, same = language_id.predict(texts, filters)
+    assert languages == again and np.array_equal(scores, same)
+
+
 def test_toxicity_without_labels_scores_all_alike(spark, docs):
     model = toxicity.train_on_labels(docs, spark.createDataFrame([], "doc_id long, toxic int"))
     assert toxicity.score_toxicity(docs, model).select("score").distinct().count() == 1

@@ -80,23 +80,26 @@ def build_filters(counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageF
 def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], np.ndarray]:
     """Language and score of each text; ``und`` and 0 without letters or learned languages."""
     names = [*filters.languages, UNKNOWN]
-    best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-    # A chunk is a run of whole texts, so a text's n-grams are counted together.
-    for chunk in letter_chunks(texts):
+    if not len(texts) or not filters.languages:
+        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+    hits = np.zeros((len(filters.languages), len(texts)))
+    counted, letters = np.zeros(len(texts), np.int64), np.zeros(len(texts), bool)
+    blank = np.uint64(int.from_bytes(b" " * N, "big"))
+    for chunk in letter_chunks(texts, overlap=N - 1):
         codes = _ngrams(chunk.data)
         first = chunk.starts[:-1]
-        total = np.maximum(0, np.diff(chunk.starts) - N + 1)
-        blank = np.uint64(int.from_bytes(b" " * N, "big"))
-        hits = np.zeros((len(filters.languages), chunk.rows))
-        if not len(codes) or not len(filters.languages):
+        rows = slice(chunk.first, chunk.first + chunk.rows)
+        letters[rows] |= np.add.reduceat(chunk.data != 32, np.minimum(first, len(chunk.data) - 1), dtype=np.int64) > 0
+        if not len(codes):
             continue
+        total = np.maximum(0, np.diff(chunk.starts) - N + 1)
         inside = np.zeros(len(codes) + 1, np.int64)  # +1 where a text's n-grams begin, -1 after them
         np.add.at(inside, first[total > 0], 1)
         np.add.at(inside, (first + total)[total > 0], -1)
         valid = (np.cumsum(inside[:-1]) > 0) & (codes != blank)
         positions = _positions(codes)
         begin = np.minimum(first, len(codes) - 1)
-        counted = np.add.reduceat(valid, begin, dtype=np.int64)
+        counted[rows] += np.add.reduceat(valid, begin, dtype=np.int64)
         for s, part in enumerate(filters.slices):
             found = part[positions[0]]
             for at in positions[1:]:
@@ -104,14 +107,11 @@ def predict(texts: pa.Array, filters: LanguageFilters) -> tuple[list[str], np.nd
             found[~valid] = 0
             for b in range(min(LANGUAGES_PER_SLICE, len(filters.languages) - s * LANGUAGES_PER_SLICE)):
                 member = (found >> np.uint64(b)) & np.uint64(1)
-                hits[s * LANGUAGES_PER_SLICE + b] = np.add.reduceat(member, begin, dtype=np.int64)
-        rate = hits / np.maximum(1, counted)
-        wrong = filters.false_positive[:, None]
-        share = np.clip((rate - wrong) / (1 - np.minimum(wrong, 0.999)), 0, 1)
-        letters = np.add.reduceat(chunk.data != 32, np.minimum(first, len(chunk.data) - 1), dtype=np.int64) > 0
-        rows = slice(chunk.first, chunk.first + chunk.rows)
-        score[rows] = np.where(letters, share.max(0), 0.0)
-        best[rows] = np.where(letters, share.argmax(0), len(names) - 1)
+                hits[s * LANGUAGES_PER_SLICE + b, rows] += np.add.reduceat(member, begin, dtype=np.int64)
+    wrong = filters.false_positive[:, None]
+    share = np.clip((hits / np.maximum(1, counted) - wrong) / (1 - np.minimum(wrong, 0.999)), 0, 1)
+    score = np.where(letters, share.max(0), 0.0)
+    best = np.where(letters, share.argmax(0), len(names) - 1)
     return [names[i] for i in best], score
 
 
@@ -133,7 +133,7 @@ def train_language_filters(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS)
         for batch in batches:
             for lang in batch.column("lang").unique().to_pylist():
                 own = batch.filter(pa.compute.equal(batch.column("lang"), lang)).column("text")
-                for chunk in letter_chunks(own):
+                for chunk in letter_chunks(own, overlap=N - 1):
                     codes, n = np.unique(_ngrams(chunk.data), return_counts=True)
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang] * len(codes), pa.string()), pa.array(codes.astype(np.int64)), pa.array(n)],

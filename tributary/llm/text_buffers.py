@@ -66,15 +66,32 @@ def letters_only(texts: pa.Array) -> pa.Array:
     return pc.binary_join_element_wise(" ", words, "  ", "")
 
 
-def letter_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Chunks of the ``letters_only`` texts of a column, of which only a slice is rewritten at once."""
+def letter_chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES, overlap: int = 1) -> Iterator[Chunk]:
+    """Chunks of the ``letters_only`` texts of a column, of which only a slice is rewritten at once.
+
+    A text that is too long for one chunk comes in several with the same ``first``. They are cut at
+    spaces, and each also holds the first ``overlap`` bytes of the next one.
+    """
     first = 0
     for part in text_slices(texts):
         for chunk in chunks(letters_only(part), max_bytes):
-            yield chunk._replace(first=first + chunk.first)
+            chunk = chunk._replace(first=first + chunk.first)
+            yield from cut_at_spaces(chunk, max_bytes, overlap) if len(chunk.data) > max_bytes else (chunk,)
         first += len(part)
 
 
+def cut_at_spaces(chunk: Chunk, max_bytes: int, overlap: int) -> Iterator[Chunk]:
+    """Parts of a chunk that holds one text; only a longer run without a space exceeds the size."""
+    spaces = np.append(np.flatnonzero(chunk.data == 32), len(chunk.data))
+    start = 0
+    while start < len(chunk.data):
+        last = spaces[np.searchsorted(spaces, start + max_bytes, "right") - 1]
+        end = int(last if last > start else spaces[np.searchsorted(spaces, start, "right")])
+        data = chunk.data[start : end + overlap]
+        yield chunk._replace(starts=np.array([0, len(data)]), data=data)
+        start = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread 64-bit values evenly over all bits (wrapping arithmetic)."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -8,6 +8,7 @@ them contribute by the class prior, and never allowed below zero.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -20,7 +21,8 @@ from tributary.llm.text_buffers import letter_chunks, mixed
 from tributary.tables import load_table
 
 PREFIXES = (4, 5, 6, 8)  # bytes of a word's beginning that count as features, beside the word
-WORD_BYTES = 16  # longer words are told apart by so many bytes
+WORD_BYTES = 16  # runs of so many or more also count by their parts
+PART_BYTES = (6, 12)  # two and four characters of scripts written without spaces
 MAX_CONFIRMED = 4_000  # about so many confirmed toxic texts are fitted on
 MAX_UNLABELLED = 12_000  # and about so many unlabelled ones
 MAX_FEATURES = 20_000
@@ -38,7 +40,11 @@ class ToxicityModel(NamedTuple):
 
 
 def word_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Row and 64-bit code of every word and word prefix in a buffer of ``letters_only`` texts."""
+    """Row and 64-bit code of every word and word prefix in a buffer of ``letters_only`` texts.
+
+    A run of ``WORD_BYTES`` or more counts by its beginning and by all its overlapping parts,
+    each like a word of its own, so a clause written without spaces is read to its end.
+    """
     begins = np.flatnonzero((data[1:] != 32) & (data[:-1] == 32)) + 1
     row = np.searchsorted(starts, begins, "right") - 1
     code, alive = np.zeros(len(begins), np.uint64), np.ones(len(begins), bool)
@@ -50,23 +56,45 @@ def word_features(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.
         if i + 1 in PREFIXES:
             rows.append(row[alive])
             codes.append(mixed(code[alive] * np.uint64(2)))
-    return np.concatenate([*rows, row]), np.concatenate([*codes, mixed(code * np.uint64(2) + np.uint64(1))])
+    rows.append(row)
+    codes.append(mixed(code * np.uint64(2) + np.uint64(1)))
+    for at, code in long_run_parts(data, begins[alive]):
+        rows.append(np.searchsorted(starts, at, "right") - 1)
+        codes.append(mixed(code * np.uint64(2) + np.uint64(1)))
+    return np.concatenate(rows), np.concatenate(codes)
+
+
+def long_run_parts(data: np.ndarray, begins: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Place and code of the parts of each size that start at a character of the runs at ``begins``."""
+    if not len(begins):
+        return
+    spaces = np.flatnonzero(data == 32)
+    length = spaces[np.searchsorted(spaces, begins)] - begins
+    at = np.repeat(begins - np.cumsum(length) + length, length) + np.arange(length.sum())
+    end = np.repeat(begins + length, length)
+    character = data[at] & 0xC0 != 0x80  # not a continuation byte of UTF-8
+    at, end = at[character], end[character]
+    for size in PART_BYTES:
+        whole = at[at + size <= end]
+        code = np.zeros(len(whole), np.uint64)
+        for i in range(size):
+            code = code * np.uint64(0x100000001B3) + data[whole + i]
+        yield whole, code
 
 
 def known_features(texts: pa.Array, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct (row, index into ``codes``) of the features that each text holds."""
+    """Distinct (row, index into ``codes``) of the features that each text holds, in order."""
     seen = np.zeros(1 << 20, bool)
     seen[codes >> np.uint64(44)] = True
-    rows, found = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    pairs = [np.zeros(0, np.int64)]
     for chunk in letter_chunks(texts) if len(codes) else ():
         row, code = word_features(chunk.data, chunk.starts)
         maybe = seen[code >> np.uint64(44)]
         row, code = row[maybe], code[maybe]
         at = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
-        pair = np.unique((row * len(codes) + at)[codes[at] == code])
-        rows.append(pair // len(codes) + chunk.first)
-        found.append(pair % len(codes))
-    return np.concatenate(rows), np.concatenate(found)
+        pairs.append(np.unique(((row + chunk.first) * len(codes) + at)[codes[at] == code]))
+    pair = np.unique(np.concatenate(pairs))  # a long text comes in several chunks
+    return pair // max(1, len(codes)), pair % max(1, len(codes))
 
 
 def scores(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
@@ -104,10 +132,13 @@ def fit(row: np.ndarray, feature: np.ndarray, confirmed: np.ndarray, n_features:
     return theta[:-1], float(theta[-1])
 
 
-def train_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float = DEFAULT_PRIOR) -> ToxicityModel:
+def train_toxicity(
+    confirmed: DataFrame, unlabelled: DataFrame, prior: float = DEFAULT_PRIOR, max_features: int = MAX_FEATURES
+) -> ToxicityModel:
     """Fit a model on two samples of texts: confirmed toxic ones, and any texts.
 
-    Only features that probably come from toxic texts, by the class prior, are kept. The samples
+    Only features that probably come from toxic texts, by the class prior, are kept: at most
+    ``max_features``, those of most confirmed texts first. The samples
     must be of bounded size, as their few kept features are gathered on the driver. Without
     confirmed texts every text scores the prior.
     """
@@ -121,8 +152,13 @@ def train_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float = D
         for batch in batches:
             for label in (True, False):
                 texts = batch.filter(pa.compute.equal(batch.column("confirmed"), label)).column("text")
+                text, counted = -1, np.zeros(0, np.uint64)
                 for chunk in letter_chunks(texts, max_bytes=1 << 20):
                     row, code = word_features(chunk.data, chunk.starts)
+                    if chunk.first == text:  # more of a long text: a text counts a feature once
+                        new = ~np.isin(code, counted)
+                        row, code = row[new], code[new]
+                    text, counted = chunk.first, np.append(counted, code) if chunk.first == text else code
                     order = np.lexsort((row, code))
                     row, code = row[order], code[order]
                     new = np.append(True, (row[1:] != row[:-1]) | (code[1:] != code[:-1]))[: len(row)]
@@ -141,7 +177,7 @@ def train_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float = D
         .agg(F.sum("toxic").alias("toxic"), F.sum("rest").alias("rest"))
         .where((F.col("toxic") >= MIN_TEXTS) & (posterior >= 0.5))
         .orderBy(F.desc("toxic"), "code")
-        .limit(MAX_FEATURES)
+        .limit(max_features)
         .toArrow()
     )
     codes = np.sort(kept.column("code").to_numpy().astype(np.int64).view(np.uint64))
@@ -163,17 +199,19 @@ def train_toxicity(confirmed: DataFrame, unlabelled: DataFrame, prior: float = D
     return ToxicityModel(codes, weights, bias)
 
 
-def train_on_labels(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+def train_on_labels(
+    docs: DataFrame, labels: DataFrame, max_confirmed: int = MAX_CONFIRMED, max_unlabelled: int = MAX_UNLABELLED
+) -> ToxicityModel:
     """Fit on ``docs`` (doc_id, text), where ``labels`` (doc_id, toxic) confirms some as toxic.
 
-    Bounded samples are picked by a hash of the id. The share of toxic rows among the labelled
+    Samples of about ``max_confirmed`` and ``max_unlabelled`` texts are picked by a hash of the id. The share of toxic rows among the labelled
     ones is the class prior.
     """
     known = labels.where("toxic is not null")
     sizes = known.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    toxic = known.where((F.col("toxic") == 1) & hashed_share("doc_id", MAX_CONFIRMED / max(1, sizes["toxic"] or 0)))
+    toxic = known.where((F.col("toxic") == 1) & hashed_share("doc_id", max_confirmed / max(1, sizes["toxic"] or 0)))
     confirmed = docs.join(F.broadcast(toxic.select("doc_id").distinct()), "doc_id", "left_semi")
-    unlabelled = docs.where(hashed_share("doc_id", MAX_UNLABELLED / max(1, docs.count())))
+    unlabelled = docs.where(hashed_share("doc_id", max_unlabelled / max(1, docs.count())))
     return train_toxicity(confirmed, unlabelled, (sizes["toxic"] or 0) / sizes["n"] if sizes["n"] else DEFAULT_PRIOR)
 
 
