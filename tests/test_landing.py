@@ -9,6 +9,7 @@ import pytest
 
 from tributary.sources.files import landing_inventory, read_csv_declared
 from tributary.streaming.landing import IngestOptions, LandingIngest, SchemaEvolutionError
+from tributary.streaming.schema_drift import schema_drift
 from tributary.streaming.upsert import LandingUpsert
 
 # Made-up landing files: reordered, missing and added columns, a bad value, a quoted comma.
@@ -246,3 +247,32 @@ def test_table_before_any_file_is_empty(spark, scratch):
     ingest.run()
     table = ingest.table()
     assert table.count() == 0 and {"_rescued_data", "file_name", "line_no"} <= set(table.columns)
+
+
+def test_schema_drift_report(spark, scratch):
+    def reporting(mode, name):
+        return LandingIngest(
+            spark, f"{scratch}/landing", f"{scratch}/{name}/table", f"{scratch}/{name}/checkpoint", f"{scratch}/{name}/schema",
+            IngestOptions(mode=mode, declared_schema=DECLARED, max_files_per_trigger=2), headers_path=f"{scratch}/{name}/headers",
+        )
+
+    os.makedirs(f"{scratch}/landing")
+    ingest = reporting("rescue", "kept")
+    assert schema_drift(ingest).count() == 0  # nothing landed yet
+    land(f"{scratch}/landing", FILES + [("f5.csv", "emp_id,CITY,Months\n"), ("f6.csv", ""), ("f7.csv", "Emp_id,Dept,Months,city\nx,,y,\n")])
+    ingest.run()
+    ingest.run()
+    found = {(r.problem, r.column_name): (r.n_files, r.n_values, r.first_file) for r in schema_drift(ingest).collect()}
+    assert found == {
+        ("unknown_column", "City"): (3, 1, "f4.csv"),
+        ("missing_column", "Dept"): (2, 0, "f3.csv"),
+        ("bad_value", "Months"): (2, 2, "f3.csv"),
+        ("bad_value", "Emp_id"): (1, 1, "f7.csv"),
+    }
+    assert sum(n for _, n, _ in found.values()) == sum(len(rescued(r) or {}) for r in ingest.table().collect())
+    strict = reporting("failOnNewColumns", "strict")
+    with pytest.raises(SchemaEvolutionError, match="City"):
+        strict.run()
+    assert "f4.csv" not in {r.file_name for r in strict.table().collect()}
+    with pytest.raises(ValueError, match="rescue mode"):
+        schema_drift(strict)

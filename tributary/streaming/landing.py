@@ -29,7 +29,7 @@ import io
 import re
 from dataclasses import dataclass
 
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -42,6 +42,7 @@ from tributary.tables import literal_path
 
 MODES = ("addNewColumns", "rescue", "failOnNewColumns", "none")
 INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
+HEADER_SCHEMA = "file_name string, landed_at timestamp_ntz, column_names array<string>"
 INT32 = (-(2**31), 2**31 - 1)
 
 
@@ -218,6 +219,7 @@ class LandingIngest:
         schema_path: str,
         options: IngestOptions | None = None,
         arrivals: DataFrame | None = None,
+        headers_path: str | None = None,
     ):
         self.spark = spark
         self.source_dir = source_dir
@@ -228,6 +230,8 @@ class LandingIngest:
         # Optional arrival log (file_name, landed_at); without it a file's modification time
         # is its arrival time.
         self.arrivals = arrivals
+        # Optional folder that records the columns of every file, also of those without rows.
+        self.headers_path = headers_path
 
     # --- schema ---------------------------------------------------------------------------
     def _resolve_schema(self, lines: DataFrame, ordered: list) -> tuple[int, list[tuple[str, str]]]:
@@ -359,18 +363,41 @@ class LandingIngest:
             out.append(F.when(F.size(kept) > 0, F.to_json(kept)).alias(rescue))
         return data.select(*out, "file_name", "line_no", F.col("landed_at").alias("_landed_at"))
 
-    def _append(self, rows: DataFrame, batch_id: int) -> None:
+    def _append(self, rows: DataFrame, batch_id: int, path: str | None = None) -> None:
         (
             rows.withColumn("_batch_id", F.lit(batch_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch_id")
-            .parquet(self.table_path)
+            .parquet(path or self.table_path)
         )
 
+    def _record_headers(self, files: list, batch_id: int) -> None:
+        """Keep each file's column names; of names that differ only in case the first counts."""
+        rows = []
+        for r in files:
+            names = {}
+            for name in parse_header(r["header"]):
+                names.setdefault(name.lower(), name)
+            rows.append((r["file_name"], r["landed_at"], list(names.values())))
+        self._append(self.spark.createDataFrame(rows, HEADER_SCHEMA).coalesce(1), batch_id, self.headers_path)
+
+    def headers(self) -> DataFrame:
+        """File, arrival and column names of every file read so far that has a header."""
+        if not self.headers_path:
+            raise ValueError("this ingest keeps no headers; give it a headers_path")
+        try:
+            return self.spark.read.schema(HEADER_SCHEMA).parquet(self.headers_path)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            return self.spark.createDataFrame([], HEADER_SCHEMA)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        rows, _, error, cached = self.parse_batch(batch)
+        rows, files, error, cached = self.parse_batch(batch)
         try:
+            if self.headers_path and files:
+                self._record_headers(files, batch_id)
             if rows is not None:
                 self.sink(rows, batch_id)
         finally:
