@@ -372,8 +372,9 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
     Gold must already hold a snapshot (the baseline load). A version may span more files than a
     batch takes, so a batch only tells how far to go: all versions up to its last one are read from
     the feed folder. A version's files must therefore all be in place before the stream sees the
-    first of them. Versions that gold has applied are skipped, so a replayed batch changes nothing,
-    and where folders are named by version their files aren't read again.
+    first of them. Versions that gold has applied are skipped, so a replayed batch changes nothing.
+    Files outside the versions to apply aren't read, as far as their folder's name or their own
+    statistics tell.
     """
     from tributary.streaming.change_stream import folder_version, run_change_stream, with_version
 
@@ -387,8 +388,10 @@ def gold_stream_refresh(spark: SparkSession, feed_dir: str, gold_root: str, chec
         last = batch.agg(F.max(VERSION)).first()[0]
         if last is not None:
             feed = batch.sparkSession.read.schema(schema).option("recursiveFileLookup", True).parquet(feed_dir)
-            new = F.coalesce(folder_version() > F.lit(gold.applied_version), F.lit(True))
-            refresh_gold(gold, with_version(feed.where(new)).where(F.col(VERSION) <= last))
+            due = lambda version: (version > F.lit(gold.applied_version or 0)) & (version <= F.lit(last))
+            files = F.coalesce(due(folder_version()), F.lit(True))
+            rows = F.col(VERSION).isNull() | due(F.col(VERSION))
+            refresh_gold(gold, with_version(feed.where(files & rows)).where(F.col(VERSION) <= last))
 
     run_change_stream(spark, feed_dir, schema, checkpoint_path, apply)
     return gold.current()
