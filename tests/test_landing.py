@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import json
 import os
 
@@ -187,6 +188,14 @@ def test_upsert_keeps_latest_line(spark, scratch):
     assert len(quarantine) == 1 and quarantine[0]["file_name"] == "b.csv"
 
 
+def test_many_small_files_of_a_batch_fill_one_table_file(spark, scratch):
+    land(f"{scratch}/landing", [(f"{i}.csv", f"Emp_id\n{i}\n") for i in range(40)])
+    ingest = LandingIngest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s")
+    ingest.run()
+    assert sorted(r["Emp_id"] for r in ingest.table().collect()) == list(range(40))
+    assert len(glob.glob(f"{scratch}/t/*/*.parquet")) == 1
+
+
 def test_odd_files(spark, scratch):
     # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
     # Windows line ends and an empty file.
