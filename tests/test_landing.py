@@ -188,6 +188,16 @@ def test_upsert_keeps_latest_line(spark, scratch):
     assert len(quarantine) == 1 and quarantine[0]["file_name"] == "b.csv"
 
 
+def test_upsert_rewrites_the_table_once_a_run(spark, scratch):
+    land(f"{scratch}/landing", [(f"{i}.csv", f"Emp_id,Months\n1,{i}\n{i},0\n") for i in range(2, 5)])
+    up = LandingUpsert(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s", key="Emp_id",
+                       options=IngestOptions(rescue_column=None, max_files_per_trigger=1))
+    up.run()
+    up.run()
+    assert os.listdir(f"{scratch}/t/current/data") == ["0"]
+    assert {r["Emp_id"]: r["Months"] for r in up.table().collect()} == {1: 4, 2: 0, 3: 0, 4: 0}
+
+
 def test_many_small_files_of_a_batch_fill_one_table_file(spark, scratch):
     land(f"{scratch}/landing", [(f"{i}.csv", f"Emp_id\n{i}\n") for i in range(40)])
     ingest = LandingIngest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s")
