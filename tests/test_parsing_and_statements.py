@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from tributary.functions.parsing import (
@@ -15,6 +16,7 @@ from tributary.functions.parsing import (
     parse_iso_date,
     seniority,
 )
+from tributary.operators import dedup
 from tributary.operators.dedup import duplicate_summary
 from tributary.plans import statements
 
@@ -269,3 +271,14 @@ def test_reconcile_on_the_table_matches_python(spark, sf001):
         for r in statements.reconcile(spark.read.parquet(f"{sf001}/card_activity.parquet")).collect()
     }
     assert got == {k: v for k, v in want.items()}
+
+
+@pytest.mark.parametrize("job", [duplicate_summary])
+def test_partitions_that_drop_copies_follow_the_rows(spark, monkeypatch, job):
+    monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 2)
+    lines = spark.sql(
+        "SELECT id AS statement_id, 1L AS account_id, 1 AS line_no, '2024-01-02' AS txn_date, 'SHOP' AS description, "
+        "'1.00' AS amount FROM range(100)"
+    )
+    plan = job(lines)._jdf.queryExecution().executedPlan().toString()
+    assert ", 50), REPARTITION_BY_NUM" in plan

@@ -6,6 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+# A task that keeps the distinct rows of its partition holds about this many rows.
+ROWS_PER_PARTITION = 250_000
+
+
+def with_copies_together(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """``df`` spread by ``keys``, in more partitions the more rows (``n_rows``) there are.
+
+    Few rows are equal, so a task that drops or counts copies keeps nearly all its rows in memory.
+    With a fixed number of partitions that would grow with the table.
+    """
+    least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(least, -(-n_rows // ROWS_PER_PARTITION)), *keys)
+
+
+def count_copies(df: DataFrame) -> DataFrame:
+    """Each distinct whole row (NULL equal to NULL) with ``copies``, its number of occurrences."""
+    spread = with_copies_together(df, df.columns, df.count())
+    return spread.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def duplicate_summary(df: DataFrame) -> DataFrame:
     """One row: ``n_rows``, ``n_distinct`` whole rows (NULL equal to NULL) and ``n_surplus``.
 
@@ -14,8 +34,7 @@ def duplicate_summary(df: DataFrame) -> DataFrame:
     two-action ``count() - dropDuplicates().count()`` scans twice). Each group is one
     distinct row, so no group is hot however skewed a single column is.
     """
-    per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies"))
-    return per_row.agg(
+    return count_copies(df).agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
     ).withColumn("n_surplus", F.col("n_rows") - F.col("n_distinct"))
