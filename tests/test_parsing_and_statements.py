@@ -273,7 +273,7 @@ def test_reconcile_on_the_table_matches_python(spark, sf001):
     assert got == {k: v for k, v in want.items()}
 
 
-@pytest.mark.parametrize("job", [duplicate_summary])
+@pytest.mark.parametrize("job", [duplicate_summary, statements.reconcile])
 def test_partitions_that_drop_copies_follow_the_rows(spark, monkeypatch, job):
     monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 2)
     lines = spark.sql(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.parsing import parse_amount, parse_date, parse_iso_date
-from tributary.operators.dedup import duplicate_summary
+from tributary.operators.dedup import count_copies, duplicate_summary
 from tributary.tables import load_table, work_dir
 
 
@@ -247,13 +247,8 @@ def reconcile(lines: DataFrame, printed: DataFrame | None = None) -> DataFrame:
     ``printed`` (statement_id, printed_balance), one row per statement, holds the issuer's own
     figures. With it, ``unexplained`` is what the printed figure differs by from the expected one.
     """
-    led = ledger(lines)
     # Stage 1: one row per distinct exported line with its number of copies.
-    copies = led.groupBy(*lines.columns).agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.first("txn_day").alias("txn_day"),
-        F.first("amount_value").alias("amount_value"),
-    )
+    copies = ledger(count_copies(lines))
     a = F.col("amount_value")
     carried = F.col("line_no") > 10000
     # Stage 2: per statement and month of the line; a statement spans only a few months,
