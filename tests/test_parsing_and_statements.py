@@ -18,6 +18,7 @@ from tributary.functions.parsing import (
 )
 from tributary.operators import dedup
 from tributary.operators.dedup import duplicate_summary
+from tributary.plans.card_ledger import transactions
 from tributary.plans import statements
 
 LINES = "statement_id bigint, account_id bigint, line_no int, txn_date string, description string, amount string"
@@ -273,7 +274,7 @@ def test_reconcile_on_the_table_matches_python(spark, sf001):
     assert got == {k: v for k, v in want.items()}
 
 
-@pytest.mark.parametrize("job", [duplicate_summary, statements.reconcile])
+@pytest.mark.parametrize("job", [duplicate_summary, statements.reconcile, transactions])
 def test_partitions_that_drop_copies_follow_the_rows(spark, monkeypatch, job):
     monkeypatch.setattr(dedup, "ROWS_PER_PARTITION", 2)
     lines = spark.sql(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.parsing import parse_amount
+from tributary.operators.dedup import with_copies_together
 from tributary.operators.ordering import with_running_total
 from tributary.tables import load_table, stored
 
@@ -39,12 +40,13 @@ def transactions(lines: DataFrame) -> DataFrame:
     ``merchant`` is the upper-cased description without outer spaces. Unreadable dates and
     amounts are NULL and the row stays.
     """
-    return lines.where(F.col("line_no") <= LAST_OWN_LINE).select(
+    rows = lines.where(F.col("line_no") <= LAST_OWN_LINE).select(
         "statement_id", "line_no", "account_id",
         recovered_day("txn_date").alias("day"),
         F.upper(F.trim("description")).alias("merchant"),
         parse_amount("amount").alias("amount"),
-    ).distinct()
+    )
+    return with_copies_together(rows, ["statement_id", "line_no"], lines.count()).distinct()
 
 
 def card_ledger(lines: DataFrame) -> DataFrame:
