@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tributary.sources.files import landing_inventory, read_csv_declared
-from tributary.streaming.landing import IngestOptions, LandingIngest, SchemaEvolutionError
+from tributary.streaming.landing import RUN_SETTINGS, IngestOptions, LandingIngest, SchemaEvolutionError
 from tributary.streaming.schema_drift import schema_drift
 from tributary.streaming.upsert import LandingUpsert
 
@@ -206,6 +206,23 @@ def test_many_small_files_of_a_batch_fill_one_table_file(spark, scratch):
     assert len(glob.glob(f"{scratch}/t/*/*.parquet")) == 1
 
 
+def test_tasks_of_a_batch_follow_its_size_not_its_number_of_files(spark, scratch):
+    land(f"{scratch}/landing", [(f"{i}.csv", "Emp_id\n7\n") for i in range(200)])
+    partitions = []
+
+    class Counted(LandingIngest):
+        def process_batch(self, batch, batch_id):
+            partitions.append(batch.rdd.getNumPartitions())
+            super().process_batch(batch, batch_id)
+
+    before = {name: spark.conf.get(name) for name in RUN_SETTINGS}
+    ingest = Counted(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s")
+    ingest.run()
+    assert ingest.table().count() == 200
+    assert len(partitions) == 1 and partitions[0] <= spark.sparkContext.defaultParallelism
+    assert before == {name: spark.conf.get(name) for name in RUN_SETTINGS}
+
+
 def test_odd_files(spark, scratch):
     # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
     # Windows line ends and an empty file.
