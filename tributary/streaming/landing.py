@@ -381,12 +381,17 @@ class LandingIngest:
 
     def _record_headers(self, files: list, batch_id: int) -> None:
         """Keep each file's column names; of names that differ only in case the first counts."""
-        rows = []
+        column_names = []
         for r in files:
             names = {}
             for name in parse_header(r["header"]):
                 names.setdefault(name.lower(), name)
-            rows.append((r["file_name"], r["landed_at"], list(names.values())))
+            column_names.append(list(names.values()))
+        rows = pa.table({
+            "file_name": [r["file_name"] for r in files],
+            "landed_at": [r["landed_at"] for r in files],
+            "column_names": column_names,
+        })
         self._append(self.spark.createDataFrame(rows, HEADER_SCHEMA).coalesce(1), batch_id, self.headers_path)
 
     def headers(self) -> DataFrame:
