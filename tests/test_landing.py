@@ -223,6 +223,24 @@ def test_tasks_of_a_batch_follow_its_size_not_its_number_of_files(spark, scratch
     assert before == {name: spark.conf.get(name) for name in RUN_SETTINGS}
 
 
+def test_later_batches_reuse_the_compiled_code(spark, scratch):
+    land(f"{scratch}/landing", [(f"{i}.csv", "Emp_id\n7\n8\n") for i in range(6)])
+    metrics = spark._jvm.org.apache.spark.metrics.source.CodegenMetrics
+    compiled = []
+
+    class Counted(LandingIngest):
+        def process_batch(self, batch, batch_id):
+            before = metrics.METRIC_COMPILATION_TIME().getCount()
+            super().process_batch(batch, batch_id)
+            compiled.append(metrics.METRIC_COMPILATION_TIME().getCount() - before)
+
+    options = IngestOptions(max_files_per_trigger=1)
+    ingest = Counted(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s", options)
+    ingest.run()
+    assert ingest.table().count() == 12
+    assert len(compiled) == 6 and compiled[3:] == [0, 0, 0]
+
+
 def test_odd_files(spark, scratch):
     # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
     # Windows line ends and an empty file.

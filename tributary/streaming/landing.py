@@ -371,8 +371,10 @@ class LandingIngest:
         return fields, out
 
     def _append(self, rows: DataFrame, batch_id: int, path: str | None = None) -> None:
+        # Spark puts a number into the code it generates, which every executor would then compile anew
+        # for each batch; a text stays outside the code.
         (
-            rows.withColumn("_batch_id", F.lit(batch_id))
+            rows.withColumn("_batch_id", F.lit(str(batch_id)))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("_batch_id")
