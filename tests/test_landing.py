@@ -241,6 +241,22 @@ def test_later_batches_reuse_the_compiled_code(spark, scratch):
     assert len(compiled) == 6 and compiled[3:] == [0, 0, 0]
 
 
+def test_a_batch_is_not_spread_over_the_partitions_of_large_tables(spark, scratch):
+    land(f"{scratch}/landing", [("a.csv", "Emp_id\n" + "7\n" * 1000)])
+    settings = {"spark.sql.shuffle.partitions": "200", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    ingest = LandingIngest(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/c", f"{scratch}/s")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        ingest.run()
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert ingest.table().count() == 1000
+    assert len(glob.glob(f"{scratch}/t/*/*.parquet")) <= 16
+
+
 def test_odd_files(spark, scratch):
     # Made-up awkward files: a space and a plus in names, a byte-order mark, a dotted column,
     # Windows line ends and an empty file.

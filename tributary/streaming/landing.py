@@ -49,7 +49,10 @@ SPLIT_SCHEMA = (
 INT32 = (-(2**31), 2**31 - 1)
 # By default Spark looks up a batch's files in one task per file, and counts opening a file as reading
 # 4 MB, which makes a task of a few landed files. A task's start costs more than many lookups or files.
+# A batch's shuffles are small, whatever number of partitions the session keeps for its large tables; a
+# batch with large files still gets more tasks, as the rebalance before its write splits large partitions.
 RUN_SETTINGS = {
+    "spark.sql.shuffle.partitions": "16",
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.files.openCostInBytes": "64k",
 }
