@@ -6,6 +6,9 @@ Stages write nothing but their result, so a run can go on from the last one that
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +20,25 @@ from tributary.llm.storage import join_ids, stored
 from tributary.llm.toxicity import score_toxicity, train_on_labels
 from tributary.tables import load_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+# Bytes of text that a task hands to Python at once. Spark's own bound is a number of rows, however long,
+# and each task holds a batch several times over, outside the heap and in its Python worker.
+BATCH_BYTES = 4 << 20
+
+
+def in_small_batches(stage: Stage) -> Stage:
+    """``stage`` in a session whose batches for Python hold at most about ``BATCH_BYTES``."""
+
+    @wraps(stage)
+    def bounded(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        # The session keeps the setting, as the stage's result is computed only when it is written.
+        spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+        return stage(spark, docs, tables_dir)
+
+    return bounded
+
 
+@in_small_batches
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in which no learned language is recognised, such as null or letterless ones.
 
@@ -30,6 +51,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return found.where(F.col("_language.score") >= RECOGNISED).select(docs.columns)
 
 
+@in_small_batches
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that the toxicity model flags."""
     model = train_on_labels(docs, load_table(spark, tables_dir, "labels"))
@@ -48,6 +70,7 @@ def with_row_key(docs: DataFrame) -> DataFrame:
     return join_ids(docs, shared, "doc_id", "left").withColumn("_key", F.when(F.col("_shared"), own).otherwise(F.col("doc_id")))
 
 
+@in_small_batches
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of every group of near duplicates.
 
@@ -68,6 +91,7 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     return mix_sources(docs).orderBy("slot", "place").select(docs.columns)
 
 
+@in_small_batches
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace texts by token ids, and add each document's ``slot`` and ``place`` in the mix.
 

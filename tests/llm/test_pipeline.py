@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -44,3 +46,17 @@ def test_different_texts_under_one_id_are_judged_separately(spark):
     assert kept.columns == docs.columns
     # The first text is kept under the id that no other text has.
     assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter([(4, text(1)), (1, text(2)), (2, text(3)), (None, text(1))])
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    @F.arrow_udf("long")
+    def batch_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([sum(len(t.as_py()) for t in texts)] * len(texts), pa.int64())
+
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    rows = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), F.lit("s").alias("source"), F.repeat(F.lit("ab "), 1 << 18).alias("text"))
+    tokens = corpus_pipeline.encode(spark, rows, "")
+    assert tokens.columns == ["doc_id", "source", "slot", "place", "token_ids"]
+    sizes = [r.n for r in rows.select(batch_bytes("text").alias("n")).collect()]
+    assert len(sizes) == 40 and max(sizes) <= 2 * corpus_pipeline.BATCH_BYTES

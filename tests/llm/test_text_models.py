@@ -198,3 +198,10 @@ def test_encoding_keeps_other_columns_and_nulls(spark, vocabulary):
     first, second, third = found.orderBy("doc_id").collect()
     assert first.token_ids == [] and second == third and second.token_ids
     assert byte_bpe.encode_documents(docs.where(F.lit(False)), vocabulary).count() == 0
+
+
+def test_token_ids_come_before_many_texts_are_held(vocabulary):
+    read = []
+    texts = (read.append(i) or "ab cd " * 100_000 for i in range(20))
+    assert len(next(byte_bpe.encode_texts(texts, vocabulary, {}))) > 0
+    assert len(read) <= 2

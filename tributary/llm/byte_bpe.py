@@ -33,7 +33,7 @@ CACHED_WORDS = 400_000
 CACHED_CHARS = 64  # longer words are encoded anew each time, so the cache's memory is bounded
 WHITE_RUN = re.compile(r"\s\s")
 CUT = "\0 "  # where a text is cut: before a space
-SLICE_CHARS = 1 << 22
+SLICE_CHARS = 1 << 20  # texts whose words are held as strings at once
 
 
 class Vocabulary(NamedTuple):
@@ -241,9 +241,11 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         cache: dict[str, bytes] = {}
         for texts in batches:
-            packed = list(encode_texts((t.as_py() for t in texts), shared.value, cache))
-            ends = np.cumsum([0] + [len(p) // 4 for p in packed])
-            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), "<i4")))
+            packed, ends = bytearray(), [0]
+            for ids in encode_texts((t.as_py() for t in texts), shared.value, cache):
+                packed += ids
+                ends.append(len(packed) // 4)
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(packed, "<i4")))
 
     return docs.drop("token_ids").withColumn("token_ids", encode("text")).drop("text")
 
