@@ -85,3 +85,28 @@ def test_no_lines(spark):
     none = spark.createDataFrame([], SCHEMA)
     for job in (card_ledger.card_ledger, card_ledger.refund_purchases, card_ledger.recurring_charges):
         assert job(none).collect() == []
+
+
+def test_only_lines_around_refunds_are_kept(spark):
+    rows = [
+        (1, 1, 1, None, " Kiosk", "5"), (1, 1, 2, None, "kiosk ", None), (1, 1, 3, None, "refund Kiosk", "-5"), (1, 1, 4, None, "mill", "5"),
+        (2, 2, 1, None, "kiosk", "5"), (2, 2, 2, None, None, "5"), (3, None, 1, None, "Refund mill", "-1"), (3, None, 2, None, "mill", "1"),
+        (4, 4, 1, None, "refund refund mill", "-1"), (4, 4, 2, None, "refund mill", "1"), (4, 4, 3, None, "mill", "1"),
+    ]
+    kept = card_ledger.lines_around_refunds(spark.createDataFrame(rows + rows[:1], SCHEMA))
+    # The line that comes twice stays so. A purchase may itself be at a shop whose name begins like a refund.
+    assert sorted((r.statement_id, r.line_no) for r in kept.collect()) == [(1, 1), (1, 1), (1, 2), (1, 3), (3, 1), (4, 1), (4, 2), (4, 3)]
+
+
+def test_refunds_with_missing_values(spark):
+    day = "2022-05-01"
+    rows = [
+        (1, None, 1, day, "kiosk", "5"), (1, None, 2, day, "refund kiosk", "-5"), (2, 2, 1, None, "kiosk", "5"), (2, 2, 2, day, "refund kiosk", "-5"),
+        (3, 3, 1, day, "refund mill", "5"), (3, 3, 2, day, "refund refund mill", "-4"), (3, 3, 3, None, "refund mill", "-4"), (4, 4, 1, day, None, "-1"),
+    ]
+    found = card_ledger.refund_purchases(spark.createDataFrame(rows + rows, SCHEMA)).collect()
+    got = {(r.statement_id, r.line_no): (r.shop, r.purchase_line_no, r.days_between) for r in found}
+    assert len(found) == 4
+    assert got == {
+        (1, 2): ("KIOSK", None, None), (2, 2): ("KIOSK", None, None), (3, 2): ("REFUND MILL", 1, 0), (3, 3): ("MILL", None, None),
+    }

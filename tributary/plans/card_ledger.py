refund_purchases: only lines around refunds are moved and stored

Symptom: Tracing refunds read about seven times as many rows as the card table has.
Evidence: All transactions were moved, stored and then read again for refunds, for purchases, to find block limits and for refunds without a date, though about 6 % of the lines belong to an account and shop with a refund.
Fix: Lines of accounts and shops without a refund are left out before copies are dropped. Refunds and purchases then come from one pass over what is left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 534 s, shuffle 3.87 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 0.99 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 107 MB; at 6 GB of input CPU 4039 -> 2024 s, shuffle 23.89 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 5.41 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 948 -> 649 s, shuffle 4.16 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 1.55 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -34,6 +34,10 @@ def recovered_day(text: str) -> Column:
     )
 
 
+def merchant_of(description: str) -> Column:
+    return F.upper(F.trim(description))
+
+
 def transactions(lines: DataFrame) -> DataFrame:
     """Each transaction once: statement_id, line_no, account_id, day, merchant, amount.
 
@@ -43,7 +47,7 @@ def transactions(lines: DataFrame) -> DataFrame:
     rows = lines.where(F.col("line_no") <= LAST_OWN_LINE).select(
         "statement_id", "line_no", "account_id",
         recovered_day("txn_date").alias("day"),
-        F.upper(F.trim("description")).alias("merchant"),
+        merchant_of("description").alias("merchant"),
         parse_amount("amount").alias("amount"),
     )
     return with_copies_together(rows, ["statement_id", "line_no"], lines.count()).distinct()
@@ -101,6 +105,19 @@ def _match(events: DataFrame) -> DataFrame:
     return rows.mapInArrow(_latest_sufficient, _MATCHED)
 
 
+def lines_around_refunds(lines: DataFrame) -> DataFrame:
+    """The lines of refunds, and all lines of an account at a shop that refunded it something.
+
+    Their descriptions are replaced by the merchant, so that no second text is moved.
+    """
+    is_refund = F.col("description").startswith(REFUND_PREFIX)
+    named = lines.withColumn("description", merchant_of("description")).where(F.col("description").isNotNull())
+    shop = F.substr("description", F.lit(len(REFUND_PREFIX) + 1)).alias("description")
+    refunded = named.where(is_refund).select("account_id", shop).distinct().withColumn("_refunded", F.lit(True))
+    marked = named.join(refunded, ["account_id", "description"], "left")
+    return marked.where(is_refund | F.col("_refunded")).select(lines.columns)
+
+
 def refund_purchases(lines: DataFrame) -> DataFrame:
     """Each refund with the latest purchase it can pay back: same account and shop, not after it,
     and at least its size. Of one day, the highest statement and line count as latest.
@@ -109,20 +126,18 @@ def refund_purchases(lines: DataFrame) -> DataFrame:
     task. A refund without a match in its own block moves to the latest earlier block that holds
     a purchase of sufficient size, and is matched there. Refunds without a match, a date or an
     account keep NULLs.
+
+    Few lines have to do with a refund, so the others are left out before anything is moved or stored.
     """
-    rows = stored(transactions(lines), "transactions").where(F.col("merchant").isNotNull())
+    rows = stored(transactions(stored(lines_around_refunds(lines), "lines_around_refunds")), "transactions")
     is_refund = (F.col("amount") < 0) & F.col("merchant").startswith(REFUND_PREFIX)
-    cents = (F.abs("amount") * 100).cast("bigint").alias("cents")
-    day = F.unix_date("day").alias("day")
     keys = ["statement_id", "line_no", "account_id"]
-    refunds = rows.where(is_refund).select(
-        *keys, F.substr("merchant", F.lit(len(REFUND_PREFIX) + 1)).alias("shop"), day, cents, F.lit(True).alias("is_refund")
+    entries = rows.where(is_refund | (F.col("amount") > 0)).select(
+        *keys, F.when(is_refund, F.substr("merchant", F.lit(len(REFUND_PREFIX) + 1))).otherwise(F.col("merchant")).alias("shop"),
+        F.unix_date("day").alias("day"), (F.abs("amount") * 100).cast("bigint").alias("cents"), is_refund.alias("is_refund"),
     )
     placed = F.col("day").isNotNull() & F.col("account_id").isNotNull()
-    purchases = rows.where((F.col("amount") > 0) & placed).select(
-        *keys, F.col("merchant").alias("shop"), day, cents, F.lit(False).alias("is_refund")
-    ).join(refunds.select("account_id", "shop").distinct(), ["account_id", "shop"], "left_semi")
-    events = refunds.where(placed).unionByName(purchases)
+    events = entries.where(placed)
     ranges = events.repartitionByRange("account_id", "shop", "day", "is_refund", "statement_id", "line_no")
     events = stored(ranges.withColumns({"block": F.spark_partition_id(), "late": F.lit(False)}), "refund_blocks")
     matched = stored(_match(events), "refunds_in_block")
@@ -143,7 +158,7 @@ def refund_purchases(lines: DataFrame) -> DataFrame:
     found = tried.where(~moves).select(*matched.columns).unionByName(_match(earlier.unionByName(moved)))
 
     amount = lambda c: (F.col(c).cast("decimal(20,0)") / 100).cast("decimal(18,2)")
-    unplaced = refunds.where(~placed).select(*keys, "shop", "day", "cents")
+    unplaced = entries.where(F.col("is_refund") & ~placed).select(*keys, "shop", "day", "cents")
     return found.unionByName(unplaced, allowMissingColumns=True).select(
         *keys, "shop", amount("cents").alias("refunded"), "purchase_statement_id", "purchase_line_no",
         amount("purchase_cents").alias("purchase_amount"), (F.col("day") - F.col("purchase_day")).alias("days_between"),
