@@ -10,6 +10,7 @@ from datetime import date, timedelta
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from tributary.plans import card_ledger
 
@@ -110,3 +111,12 @@ def test_refunds_with_missing_values(spark):
     assert got == {
         (1, 2): ("KIOSK", None, None), (2, 2): ("KIOSK", None, None), (3, 2): ("REFUND MILL", 1, 0), (3, 3): ("MILL", None, None),
     }
+
+
+def test_one_cut_into_ranges_drops_copies(spark, lines):
+    order = ["account_id", F.col("day").asc_nulls_last(), "statement_id", "line_no"]
+    rows = card_ledger.transactions(spark.createDataFrame(lines + lines[::3], SCHEMA), order)
+    assert rows._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    found = rows.collect()
+    assert len({r.range for r in found if r.account_id == 1}) > 1
+    assert len(found) == len({(r.statement_id, r.line_no) for r in found}) == 3000

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 ROWS_PER_PARTITION = 250_000
 
 
-def with_copies_together(df: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+def with_copies_together(df: DataFrame, keys: list[str | Column], n_rows: int, range_name: str | None = None) -> DataFrame:
     """``df`` spread by ``keys``, in more partitions the more rows (``n_rows``) there are.
 
     Few rows are equal, so a task that drops or counts copies keeps nearly all its rows in memory.
     With a fixed number of partitions that would grow with the table.
+
+    With ``range_name`` the partitions are ranges in the order of ``keys``, and a column of that
+    name holds the number of each row's range.
     """
     least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(least, -(-n_rows // ROWS_PER_PARTITION)), *keys)
+    n = max(least, -(-n_rows // ROWS_PER_PARTITION))
+    if range_name is None:
+        return df.repartition(n, *keys)
+    return df.repartitionByRange(n, *keys).withColumn(range_name, F.spark_partition_id())
 
 
 def count_copies(df: DataFrame) -> DataFrame:

@@ -52,29 +52,32 @@ def with_global_position(
     )
 
 
-def with_running_total(df: DataFrame, by: str, order: list[str | Column], value: str, name: str) -> DataFrame:
+def with_running_total(
+    df: DataFrame, by: str, order: list[str | Column], value: str, name: str, range_name: str
+) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the rows of the same ``by`` up to and including each row.
 
-    The rows are cut into ranges of (``by``, ``order``), which must name every row uniquely, so a
-    group that holds much of the table is spread over many tasks. Each range is summed by itself
-    and starts from the total of the group's earlier ranges. A range continues at most one group
-    of an earlier one, so there are fewer such totals than ranges, and they are broadcast. NULL
-    values add nothing; NULLs in ``by`` form one group.
+    The rows come cut into ranges of (``by``, ``order``), which must name every row uniquely, so a
+    group that holds much of the table is spread over many tasks. The column ``range_name`` numbers
+    the ranges and is dropped. Each range is summed by itself and starts from the total of the
+    group's earlier ranges. A range continues at most one group of an earlier one, so there are
+    fewer such totals than ranges, and they are broadcast. NULL values add nothing; NULLs in ``by``
+    form one group.
     """
-    rows = stored(df.repartitionByRange(by, *order).withColumn("_range", F.spark_partition_id()), "running_total")
+    rows = stored(df, "running_total")
     total = F.coalesce(F.sum(value), F.lit(0))
     earlier = Window.partitionBy("_by").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        rows.groupBy(F.col(by).alias("_by"), F.col("_range").alias("_at"))
+        rows.groupBy(F.col(by).alias("_by"), F.col(range_name).alias("_at"))
         .agg(total.alias("_total"))
         .select("_by", "_at", F.sum("_total").over(earlier).alias("_start"))
         .where(F.col("_start").isNotNull())
     )
-    within = Window.partitionBy(by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    continued = F.col(by).eqNullSafe(F.col("_by")) & (F.col("_range") == F.col("_at"))
+    within = Window.partitionBy(by, range_name).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    continued = F.col(by).eqNullSafe(F.col("_by")) & (F.col(range_name) == F.col("_at"))
     return (
         rows.withColumn(name, F.coalesce(F.sum(value).over(within), F.lit(0)))
         .join(F.broadcast(starts), continued, "left")
         .withColumn(name, F.col(name) + F.coalesce("_start", F.lit(0)))
-        .drop("_range", "_by", "_at", "_start")
+        .drop(range_name, "_by", "_at", "_start")
     )

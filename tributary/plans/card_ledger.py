@@ -38,11 +38,12 @@ def merchant_of(description: str) -> Column:
     return F.upper(F.trim(description))
 
 
-def transactions(lines: DataFrame) -> DataFrame:
+def transactions(lines: DataFrame, order: list[str | Column] | None = None) -> DataFrame:
     """Each transaction once: statement_id, line_no, account_id, day, merchant, amount.
 
     ``merchant`` is the upper-cased description without outer spaces. Unreadable dates and
-    amounts are NULL and the row stays.
+    amounts are NULL and the row stays. If an ``order`` is given, which must end in statement and
+    line, the rows come cut into ranges of it, numbered in a further column ``range``.
     """
     rows = lines.where(F.col("line_no") <= LAST_OWN_LINE).select(
         "statement_id", "line_no", "account_id",
@@ -50,14 +51,20 @@ def transactions(lines: DataFrame) -> DataFrame:
         merchant_of("description").alias("merchant"),
         parse_amount("amount").alias("amount"),
     )
-    return with_copies_together(rows, ["statement_id", "line_no"], lines.count()).distinct()
+    keys = order or ["statement_id", "line_no"]
+    return with_copies_together(rows, keys, lines.count(), "range" if order else None).distinct()
 
 
 def card_ledger(lines: DataFrame) -> DataFrame:
     """Every transaction with the account's balance after it, in order of date (unknown ones last),
-    statement and line."""
+    statement and line.
+
+    Copies of a line are equal in all that the order looks at, so they fall into one range. One cut
+    into ranges thus serves both to drop them and to add up the balance.
+    """
     order = [F.col("day").asc_nulls_last(), "statement_id", "line_no"]
-    rows = with_running_total(transactions(lines), "account_id", order, "amount", "balance")
+    ranged = transactions(lines, ["account_id", *order])
+    rows = with_running_total(ranged, "account_id", order, "amount", "balance", "range")
     return rows.select(
         "statement_id", "line_no", "account_id", F.col("day").cast("string").alias("txn_date"), "merchant", "amount",
         F.col("balance").cast("decimal(28,2)").alias("balance"),
