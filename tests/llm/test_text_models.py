@@ -200,6 +200,19 @@ def test_encoding_keeps_other_columns_and_nulls(spark, vocabulary):
     assert byte_bpe.encode_documents(docs.where(F.lit(False)), vocabulary).count() == 0
 
 
+def test_no_piece_is_encoded_twice(vocabulary, monkeypatch):
+    encoded = []
+    encode_pieces = byte_bpe.encode_pieces
+    monkeypatch.setattr(byte_bpe, "encode_pieces", lambda pieces, own: encoded.extend(pieces) or encode_pieces(pieces, own))
+    cache = {}
+    texts = ["a tree, a tree.", "a tree; one\n\ntree", None, "", "tree " + "y" * 70, "tree " + "y" * 70]
+    found = [byte_bpe.decode_ids(ids, vocabulary).decode() for text in texts for ids in byte_bpe.encode_texts([text], vocabulary, cache)]
+    assert found == [text or "" for text in texts]
+    # Only a long word, which isn't kept, comes again.
+    assert sorted(p for p in encoded if encoded.count(p) > 1) == [" " + "y" * 70] * 2
+    assert max(map(len, cache)) <= byte_bpe.CACHED_CHARS
+
+
 def test_token_ids_come_before_many_texts_are_held(vocabulary):
     read = []
     texts = (read.append(i) or "ab cd " * 100_000 for i in range(20))

@@ -31,7 +31,7 @@ EMPTY = -1
 LONG_PIECE = 512  # bytes; longer pieces are merged one by one with a heap
 CACHED_WORDS = 400_000
 CACHED_CHARS = 64  # longer words are encoded anew each time, so the cache's memory is bounded
-WHITE_RUN = re.compile(r"\s\s")
+SPACE_AFTER_WHITE = re.compile(r" (?<=\s )")  # begins with the space, which is quick to find
 CUT = "\0 "  # where a text is cut: before a space
 SLICE_CHARS = 1 << 20  # texts whose words are held as strings at once
 
@@ -99,8 +99,8 @@ def pair_ranks(left: np.ndarray, right: np.ndarray, vocabulary: Vocabulary) -> n
 
 def _merge_matrix(pieces: list[bytes], width: int, vocabulary: Vocabulary) -> list[bytes]:
     """Packed token ids of pieces of at most ``width`` bytes (at least 2)."""
-    length = np.array([len(p) for p in pieces])
-    raw = np.frombuffer(b"".join(p.ljust(width, b"\0") for p in pieces), np.uint8).reshape(len(pieces), width)
+    length = np.fromiter(map(len, pieces), np.int64, len(pieces))
+    raw = np.array(pieces, f"S{width}").view(np.uint8).reshape(len(pieces), width)
     ids = vocabulary.bytes_to_id[raw]
     ranks = pair_ranks(ids[:, :-1], ids[:, 1:], vocabulary)
     ranks[np.arange(width - 1) >= length[:, None] - 1] = NONE
@@ -166,54 +166,64 @@ def _merge_long(piece: bytes, vocabulary: Vocabulary) -> np.ndarray:
 
 def encode_pieces(pieces: Iterable[str], vocabulary: Vocabulary) -> dict[str, bytes]:
     """Token ids of each piece as little-endian unsigned 32-bit integers."""
-    raw = [(p, p.encode("utf-8", "surrogatepass")) for p in pieces]
-    out = {p: vocabulary.bytes_to_id[b[0]].astype("<u4").tobytes() for p, b in raw if len(b) == 1}
-    by_width: dict[int, list[tuple[str, bytes]]] = {}
-    for p, b in raw:
-        if len(b) > LONG_PIECE:
+    out: dict[str, bytes] = {}
+    by_width: dict[int, tuple[list[str], list[bytes]]] = {}
+    for p in pieces:
+        b = p.encode("utf-8", "surrogatepass")
+        n = len(b)
+        if n > LONG_PIECE:
             out[p] = _merge_long(b, vocabulary).astype("<u4").tobytes()
-        elif len(b) > 1:
-            by_width.setdefault(len(b) if len(b) <= 16 else 1 << (len(b) - 1).bit_length(), []).append((p, b))
-    for width, own in by_width.items():
+        elif n == 1:
+            out[p] = vocabulary.bytes_to_id[b[0]].astype("<u4").tobytes()
+        else:
+            width = n if n <= 16 else 1 << (n - 1).bit_length()
+            names, own = by_width.get(width) or by_width.setdefault(width, ([], []))
+            names.append(p)
+            own.append(b)
+    for width, (names, own) in by_width.items():
         step = max(1, (1 << 17) // width)
         for i in range(0, len(own), step):
-            part = own[i : i + step]
-            out.update(zip([p for p, _ in part], _merge_matrix([b for _, b in part], width, vocabulary)))
+            out.update(zip(names[i : i + step], _merge_matrix(own[i : i + step], width, vocabulary)))
     return out
 
 
-def encode_words(words: Iterable[str], vocabulary: Vocabulary) -> dict[str, bytes]:
-    """Token ids of each text fragment, each match of the split pattern encoded separately."""
+def encode_words(words: Iterable[str], vocabulary: Vocabulary, known: dict[str, bytes]) -> dict[str, bytes]:
+    """Token ids of each text fragment and of its pieces, the matches of the split pattern.
+
+    Pieces in ``known`` are not encoded again.
+    """
     split = {word: SPLIT.findall(word) for word in words}
-    pieces = encode_pieces(set().union(*split.values()), vocabulary)
-    return {word: b"".join([pieces[p] for p in own]) for word, own in split.items()}
+    new = encode_pieces(set().union(*split.values()).difference(known), vocabulary)
+    for word, own in split.items():
+        if word not in new:
+            new[word] = b"".join([new[p] if p in new else known[p] for p in own])
+    return new
 
 
 def encode_texts(texts: Iterable[str | None], vocabulary: Vocabulary, cache: dict[str, bytes]) -> Iterator[bytes]:
     """Token ids of each text as little-endian unsigned 32-bit integers; none for a null text.
 
-    No match of the split pattern crosses the start of a lone space, so a text is cut there first
-    and every distinct word is split and encoded once. ``cache`` keeps encoded words, with the
-    space before them, between calls; it starts anew when it is full.
+    A match of the split pattern crosses the start of a space only if white space comes before it.
+    Other texts are cut at spaces first, and every distinct word is split and encoded once.
+    ``cache`` keeps encoded words, with the space before them, and their pieces between calls; it
+    starts anew when it is full.
     """
     waiting, chars = [], 0
 
     def flush() -> Iterator[bytes]:
         if len(cache) > CACHED_WORDS:
             cache.clear()
-        found = [list(map(cache.get, words)) for words in waiting]
-        gaps = [[i for i, ids in enumerate(own) if ids is None] if None in own else [] for own in found]
-        new = encode_words({words[i] for words, own in zip(waiting, gaps) for i in own}, vocabulary)
-        cache.update((word, ids) for word, ids in new.items() if len(word) <= CACHED_CHARS)
-        for words, ids, own in zip(waiting, found, gaps):
-            for i in own:
-                ids[i] = new[words[i]]
-            yield b"".join(ids)
+        new = encode_words(set().union(*waiting).difference(cache), vocabulary, cache)
+        cache.update(new)
+        for words in waiting:
+            yield b"".join(map(cache.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_CHARS:
+                del cache[word]
 
     for text in texts:
         text = text or ""
-        # In a run of white space a cut could fall inside a match, so such a text is split at once.
-        whole = "\0" in text or WHITE_RUN.search(text)
+        whole = "\0" in text or SPACE_AFTER_WHITE.search(text)
         waiting.append(SPLIT.findall(text) if whole else text.replace(" ", CUT).split("\0"))
         chars += len(text)
         if chars >= SLICE_CHARS:
@@ -225,7 +235,8 @@ def encode_texts(texts: Iterable[str | None], vocabulary: Vocabulary, cache: dic
 def decode_ids(ids: bytes, vocabulary: Vocabulary) -> bytes:
     """The text's bytes back from its packed token ids."""
     token = np.frombuffer(ids, "<u4")
-    start, length = vocabulary.starts[token], np.diff(vocabulary.starts)[token]
+    start = vocabulary.starts[token]
+    length = vocabulary.starts[token + 1] - start
     shift = np.repeat(start - np.cumsum(length) + length, length)
     return vocabulary.text[shift + np.arange(len(shift))].tobytes()
 
