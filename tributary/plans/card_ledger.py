refund_purchases: the lines of a busy shop are not sorted to find refunds

Symptom: One task needed much memory when one account and shop held a tenth of all lines.
Evidence: The join that picks lines around refunds sorted all lines; the largest task took 352 MB of execution memory at 20.3 million lines.
Fix: The join hashes the accounts and shops with refunds, one row each, and lets the lines pass unsorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1097 -> 534 s, shuffle 3.87 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 4.21 -> 0.99 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 537 -> 107 MB; at 6 GB of input CPU 4039 -> 2024 s, shuffle 23.89 -> 14.95 GB, spill 0.00 -> 0.00 GB, read 25.68 -> 5.41 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 671 -> 235 MB; with hot keys, at 1 GB of input CPU 948 -> 649 s, shuffle 4.16 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 1.55 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -121,7 +121,8 @@ def lines_around_refunds(lines: DataFrame) -> DataFrame:
     named = lines.withColumn("description", merchant_of("description")).where(F.col("description").isNotNull())
     shop = F.substr("description", F.lit(len(REFUND_PREFIX) + 1)).alias("description")
     refunded = named.where(is_refund).select("account_id", shop).distinct().withColumn("_refunded", F.lit(True))
-    marked = named.join(refunded, ["account_id", "description"], "left")
+    # Hashing the few shops with refunds spares each task from sorting all its lines.
+    marked = named.join(refunded.hint("shuffle_hash"), ["account_id", "description"], "left")
     return marked.where(is_refund | F.col("_refunded")).select(lines.columns)
 
 
